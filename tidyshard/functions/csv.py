@@ -30,12 +30,14 @@ def _col(c: str | Column) -> Column:
 
 def strip_line_end(line: str | Column) -> Column:
     """Drop one carriage return that ends the line (files written with CRLF)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def strip_byte_order_mark(line: str | Column) -> Column:
     """Drop a UTF-8 byte-order mark at the very start of the text."""
-    return F.regexp_replace(_col(line), "^" + BYTE_ORDER_MARK, "")
+    c = _col(line)
+    return F.when(c.startswith(BYTE_ORDER_MARK), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 def quote_count(line: str | Column) -> Column:
@@ -46,13 +48,17 @@ def quote_count(line: str | Column) -> Column:
 def split_fields(line: str | Column) -> Column:
     """Split a line into its raw fields, quotes still in place.
 
-    A line cut short inside a quoted value (a truncated copy) is closed at its
-    end, so the open value runs to the end of the line.  The empty line gives
-    an empty array.
+    Lines without a quote are split at every comma.  A line cut short inside
+    a quoted value (a truncated copy) is closed at its end, so the open value
+    runs to the end of the line.  The empty line gives an empty array.
     """
     c = _col(line)
     balanced = F.when(quote_count(c) % 2 == 1, F.concat(c, F.lit('"'))).otherwise(c)
-    return F.regexp_extract_all(balanced, F.lit(_FIELD_PATTERN), 1)
+    quoted = F.regexp_extract_all(balanced, F.lit(_FIELD_PATTERN), 1)
+    plain = F.split(c, ",", -1)
+    return (F.when(c == "", F.array().cast("array<string>"))
+            .when(~c.contains('"'), plain)
+            .otherwise(quoted))
 
 
 def unquote(field: str | Column) -> Column:
@@ -60,7 +66,7 @@ def unquote(field: str | Column) -> Column:
     ``""`` inside it stands for one quote.  Unquoted text is kept as it is,
     spaces included."""
     c = _col(field)
-    inner = F.regexp_extract(c, r'(?s)^"(.*)"$', 1)
+    inner = c.substr(F.lit(2), F.length(c) - 2)
     return F.when(c.startswith('"') & (F.length(c) >= 2) & c.endswith('"'),
                   F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 

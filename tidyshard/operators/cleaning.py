@@ -70,7 +70,7 @@ def rule_failures(order_id: Column, order_date: Column, quantity: Column, unit_p
         F.coalesce(unit_price <= 0, F.lit(True)),
     )
     flagged = [F.when(c, F.lit(name)) for c, name in zip(checks, RULES)]
-    return F.filter(F.array(*flagged), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*flagged))
 
 
 def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -152,6 +152,37 @@ def customer_case_variants(orders: DataFrame) -> DataFrame:
             .filter(F.size("variants") >= 2))
 
 
+def approx_distinct_customers_by_region(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-empty customers per region (HyperLogLog++,
+    relative standard deviation ``rsd``) with the exact row count.  The
+    sketches merge across tasks, so a huge region costs one sketch per task."""
+    named = F.when(F.col("customer") != "", F.col("customer"))
+    return (orders.groupBy("region")
+            .agg(F.approx_count_distinct(named, rsd).cast("long").alias("customers"),
+                 F.count(F.lit(1)).alias("orders")))
+
+
+def approx_revenue_quantiles_by_category(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of revenue per category from
+    mergeable quantile sketches; the rank error is about 1/accuracy of the
+    group's rows, and every value returned occurs in the group."""
+    q = F.percentile_approx("revenue", [0.5, 0.9, 0.99], accuracy)
+    return (orders.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
+            .select("category", "orders", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def frequent_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
+    """Customers (as stored, null and empty included) holding at least
+    ``share`` of all order rows.  Counts are exact: a grouped count reduces
+    every task's rows to one per customer before the shuffle, and the total
+    is a single number."""
+    total = orders.count()
+    return (orders.groupBy("customer").agg(F.count(F.lit(1)).alias("orders"))
+            .filter(F.col("orders") >= F.lit(share * total)))
+
+
 # -- jobs over a feed folder ------------------------------------------------------
 
 def _orders(spark: SparkSession, source: str) -> DataFrame:
@@ -223,3 +254,45 @@ def cross_shard_duplicate_ids_job(spark: SparkSession, source: str) -> DataFrame
 
 def customer_case_variants_job(spark: SparkSession, source: str) -> DataFrame:
     return customer_case_variants(_orders(spark, source))
+
+
+def approx_distinct_customers_by_region_job(spark: SparkSession, source: str) -> DataFrame:
+    return approx_distinct_customers_by_region(_orders(spark, source))
+
+
+def approx_revenue_quantiles_by_category_job(spark: SparkSession, source: str) -> DataFrame:
+    return approx_revenue_quantiles_by_category(_orders(spark, source))
+
+
+def frequent_customers_job(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
+    return frequent_customers(_orders(spark, source), share)
+
+
+def converged_report(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The whole run: replay every load run into a new store, then the banner
+    and the six reports over what it holds."""
+    store, _ = replayed_store(spark, source)
+    orders, audit = store.orders(), store.audit()
+    return {
+        "store_summary": store_summary(orders),
+        "revenue_by_region": revenue_by_region(orders),
+        "revenue_by_category": revenue_by_category(orders),
+        "monthly_trend": monthly_trend(orders),
+        "top_customers": top_customers(orders),
+        "audit_report": audit_report(audit),
+        "quality_summary": quality_summary(audit),
+    }
+
+
+def converged_report_job(spark: SparkSession, source: str) -> DataFrame:
+    """The converged report as one table: one row per report line, with the
+    report's name, the line's position and its values as a JSON object."""
+    parts = []
+    for name, df in converged_report(spark, source).items():
+        ordered = df.withColumn("_line", F.monotonically_increasing_id())
+        parts.append(ordered.select(F.lit(name).alias("report"),
+                                    F.to_json(F.struct(*df.columns)).alias("line"), "_line"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -123,10 +123,17 @@ class ShardText:
         """Whether the layout table is small enough to broadcast, decided
         once by counting its rows (one per file)."""
         if self._use_broadcast is None:
-            self.layouts = self.layouts.persist()
             self._use_broadcast = self.layouts.count() <= self.broadcast_files
         return self._use_broadcast
 
+    def _partitions(self) -> int:
+        """Tasks for the pass that parses lines.  The count is fixed, not
+        left to adaptive coalescing, which would fold a small but
+        CPU-heavy parse into one task."""
+        spark = self._lines.sparkSession
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(configured, spark.sparkContext.defaultParallelism)
+
     # -- lines joined with their file's layout ------------------------------------
     def layout_lines(self, files: DataFrame | None = None) -> DataFrame:
         """Every unique line with its file's layout, parsed into raw fields.
@@ -139,9 +146,13 @@ class ShardText:
             layouts = layouts.join(files, "file_path")
         text = csv.strip_line_end(F.col("line"))
         lines = self._lines.select("file_path", "line_no", "line")
+        n = self._partitions()
         if self._small_enough():
             small = F.broadcast(layouts)
+            # Hashing on (file, line number) spreads every file, and the
+            # distinct that drops repeated records reuses that partitioning.
             joined = (lines.join(small.select("file_path"), "file_path", "left_semi")
+                      .repartition(n, "file_path", "line_no")
                       .distinct()
                       .join(small, "file_path"))
         else:
@@ -150,7 +161,7 @@ class ShardText:
                 "block", F.explode(F.sequence(F.lit(0).cast("long"),
                                               F.expr(f"max_line_no div {self.lines_per_block}"))))
             joined = (lines.withColumn("block", block)
-                      .repartition("file_path", "block")
+                      .repartition(n, "file_path", "block")
                       .distinct()
                       .join(blocks.hint("shuffle_hash"), ["file_path", "block"])
                       .drop("block"))
