@@ -41,7 +41,8 @@ class LoadContext:
     @classmethod
     def from_feed(cls, feed: Feed, lines_per_block: int = LINES_PER_BLOCK) -> "LoadContext":
         text = ShardText(feed.shard_lines, lines_per_block)
-        outcomes = request_outcomes(feed.shard_files, text, feed.load_requests)
+        # One row per request: cached, since every step of a load reads it.
+        outcomes = request_outcomes(feed.shard_files, text, feed.load_requests).persist()
         return cls(feed, text, outcomes)
 
     @classmethod

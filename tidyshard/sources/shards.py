@@ -121,11 +121,17 @@ class ShardText:
 
     def _small_enough(self) -> bool:
         """Whether the layout table is small enough to broadcast, decided
-        once by counting its rows (one per file)."""
+        once by counting its rows (one per file).  The table is cached: it
+        has one row per file and every later step joins it."""
         if self._use_broadcast is None:
+            self.layouts = self.layouts.persist()
             self._use_broadcast = self.layouts.count() <= self.broadcast_files
         return self._use_broadcast
 
+    def release(self) -> None:
+        """Drop the cached layout table."""
+        self.layouts.unpersist()
+
     def _partitions(self) -> int:
         """Tasks for the pass that parses lines.  The count is fixed, not
         left to adaptive coalescing, which would fold a small but
