@@ -61,13 +61,14 @@ def date_layout(text: str | Column) -> Column:
     return out
 
 
-def parse_order_date(text: str | Column) -> Column:
+def parse_order_date(text: str | Column, trimmed: bool = False) -> Column:
     """Order date from ``yyyy-M-d``, else ``M/d/yyyy``, else ``d-M-yyyy``.
 
     The whole trimmed text must fit: a four-digit year, a one- or two-digit
-    month and day, and a date that exists.  Anything else is null.
+    month and day, and a date that exists.  Anything else is null.  Pass
+    ``trimmed=True`` for text already trimmed of spaces.
     """
-    t = F.trim(_col(text))
+    t = _col(text) if trimmed else F.trim(_col(text))
     return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, pattern))
                         for _, shape, pattern in DATE_LAYOUTS])
 

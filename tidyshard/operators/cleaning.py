@@ -76,10 +76,12 @@ def rule_failures(order_id: Column, order_date: Column, quantity: Column, unit_p
 def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every row read from the shards with normalised and parsed values,
     currency defaulted, validity and reasons, and revenue for valid rows."""
-    typed = rows.select(
+    # The date text is trimmed in its own step, so the three layout tests
+    # read one column rather than each repeating the trim.
+    staged = rows.select(
         "file_path", "source_shard", "line_no",
         V.trim_spaces("order_id").alias("order_id"),
-        V.parse_order_date("order_date").alias("order_date"),
+        F.trim("order_date").alias("_date_text"),
         V.upper_trimmed("region").alias("region"),
         V.lower_trimmed("category").alias("category"),
         V.trim_spaces("customer").alias("customer"),
@@ -87,6 +89,10 @@ def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         V.parse_price("unit_price").alias("unit_price"),
         F.coalesce(V.currency_code("currency"), F.lit(DEFAULT_CURRENCY)).alias("currency"),
         *keep)
+    typed = staged.select(
+        "file_path", "source_shard", "line_no", "order_id",
+        V.parse_order_date("_date_text", trimmed=True).alias("order_date"),
+        "region", "category", "customer", "quantity", "unit_price", "currency", *keep)
     reasons = rule_failures(F.col("order_id"), F.col("order_date"),
                             F.col("quantity"), F.col("unit_price"))
     return (typed

@@ -191,10 +191,14 @@ class ShardText:
         data = lines.filter(F.col("header_ok") & (F.col("line_no") > 1)
                             & (F.col("text") != "")
                             & (F.col("field_gap") == 0))
-        values = [csv.field_value(F.col("fields"), F.col(f"pos_{c}")).alias(c)
-                  for c in ORDER_COLUMNS]
         extra = list(keep) + (["text"] if with_text else [])
-        return data.select("file_path", "source_shard", "line_no", *values, *extra)
+        # Two steps: pick each raw field once, then unquote it.  Each value
+        # expression then reads one column instead of repeating the lookup.
+        raw = [F.when(F.col(f"pos_{c}") > 0, F.get(F.col("fields"), F.col(f"pos_{c}") - 1)).alias(c)
+               for c in ORDER_COLUMNS]
+        values = [F.nullif(csv.unquote(F.col(c)), F.lit("")).alias(c) for c in ORDER_COLUMNS]
+        return (data.select("file_path", "source_shard", "line_no", *raw, *extra)
+                .select("file_path", "source_shard", "line_no", *values, *extra))
 
     def census(self) -> DataFrame:
         """Per file: distinct lines, whether the header loads, rows read,
