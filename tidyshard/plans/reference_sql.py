@@ -139,7 +139,7 @@ ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY file_path, order_id
     ORDER BY order_date, region NULLS LAST, category NULLS LAST, customer NULLS LAST,
-             quantity, unit_price, currency) AS rn,
+             quantity, unit_price, currency, line_no) AS rn,
     count(*) OVER (PARTITION BY file_path, order_id) AS copies
   FROM valid
 ),
@@ -212,7 +212,7 @@ FROM layouts l LEFT JOIN (
 
 CLEAN_ORDERS_SQL = _q("SELECT * FROM clean")
 
-AUDIT_COUNTS_SQL = _q("SELECT * FROM file_audit")
+AUDIT_COUNTS_SQL = _q("SELECT * FROM file_audit WHERE file_path IN (SELECT file_path FROM shard_files)")
 
 FAILED_REQUESTS_SQL = _q("""
 SELECT request_id, run_id, file_path, source_shard, error FROM outcomes WHERE error IS NOT NULL
@@ -268,3 +268,248 @@ STORE_STATUS_SQL = _q("""
 SELECT (SELECT count(*) FROM final_orders)::BIGINT AS orders,
        (SELECT count(*) FROM final_audit)::BIGINT AS shards_loaded
 """)
+
+MONTHLY_TREND_BY_REGION_SQL = _q("""
+SELECT region, date_trunc('month', order_date)::DATE AS month, count(*)::BIGINT AS orders,
+       round(sum(revenue), 2)::DOUBLE AS revenue
+FROM final_orders GROUP BY 1, 2
+""")
+
+REVENUE_BY_REGION_CATEGORY_SQL = _q("""
+SELECT region, category, count(*)::BIGINT AS orders, round(sum(revenue), 2)::DOUBLE AS revenue
+FROM final_orders GROUP BY 1, 2
+""")
+
+REVENUE_BY_CURRENCY_SQL = _q("""
+SELECT currency, count(*)::BIGINT AS orders, round(sum(revenue), 2)::DOUBLE AS revenue,
+       count(DISTINCT source_shard)::BIGINT AS shards
+FROM final_orders GROUP BY 1
+""")
+
+CUSTOMER_ACTIVITY_SQL = _q("""
+SELECT customer, count(*)::BIGINT AS orders, min(order_date) AS first_order,
+       max(order_date) AS last_order, round(sum(revenue), 2)::DOUBLE AS spend,
+       count(DISTINCT source_shard)::BIGINT AS shards
+FROM final_orders GROUP BY 1
+""")
+
+TOP_CUSTOMERS_BY_REGION_SQL = _q("""
+SELECT region, rank::INT AS rank, customer, orders, spend FROM (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY spend DESC, customer ASC NULLS LAST) AS rank
+  FROM (SELECT region, customer, count(*)::BIGINT AS orders, round(sum(revenue), 2)::DOUBLE AS spend
+        FROM final_orders GROUP BY 1, 2))
+WHERE rank <= 5
+""")
+
+CROSS_SHARD_DUPLICATE_IDS_SQL = _q("""
+SELECT order_id, count(DISTINCT source_shard)::BIGINT AS shards,
+       list_sort(list(DISTINCT source_shard)) AS source_shards,
+       round(sum(revenue), 2)::DOUBLE AS revenue
+FROM final_orders GROUP BY order_id HAVING count(DISTINCT source_shard) >= 2
+""")
+
+CUSTOMER_CASE_VARIANTS_SQL = _q("""
+SELECT translate(customer, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS customer_key,
+       list_sort(list(DISTINCT customer)) AS variants, count(*)::BIGINT AS orders,
+       round(sum(revenue), 2)::DOUBLE AS spend
+FROM final_orders WHERE customer IS NOT NULL AND customer <> ''
+GROUP BY 1 HAVING count(DISTINCT customer) >= 2
+""")
+
+FREQUENT_CUSTOMERS_SQL = _q("""
+SELECT customer, count(*)::BIGINT AS orders FROM final_orders GROUP BY customer
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM final_orders)
+""")
+
+DISCOVER_SHARDS_SQL = _q("""
+SELECT file_path, source_shard, arrived_at,
+  'w' || (1 + (row_number() OVER (ORDER BY file_path) - 1) % 3)::VARCHAR AS loaded_by,
+  count(*) OVER (PARTITION BY source_shard) > 1 AS dup_name
+FROM (SELECT file_path, arrived_at, regexp_extract(file_path, '[^/]*$') AS source_shard FROM shard_files)
+WHERE regexp_full_match(source_shard, 'orders_shard_.*\\.csv')
+""")
+
+HEADER_LAYOUT_CENSUS_SQL = _q("""
+SELECT array_to_string(l.names, ',') AS layout, count(*)::BIGINT AS files,
+       bool_and(l.header_ok) AS ok, min(sf.arrived_at) AS first_seen, max(sf.arrived_at) AS last_seen
+FROM layouts l LEFT JOIN shard_files sf USING (file_path)
+WHERE l.header IS NOT NULL GROUP BY 1
+""")
+
+NORMALIZE_TEXT_SQL = _q("""
+SELECT file_path, line_no, trim(order_id, ' ') AS order_id, upper(trim(region, ' ')) AS region,
+       lower(trim(category, ' ')) AS category, trim(customer, ' ') AS customer,
+       nullif(upper(trim(currency, ' ')), '') AS currency
+FROM shard_rows
+""")
+
+PARSE_DATES_SQL = _q("""
+SELECT r.file_path, r.line_no, r.order_date AS order_date_text, t.order_date
+FROM shard_rows r JOIN typed t USING (file_path, line_no)
+""")
+
+PARSE_QUANTITY_SQL = _q("""
+SELECT r.file_path, r.line_no, r.quantity AS quantity_text, t.quantity
+FROM shard_rows r JOIN typed t USING (file_path, line_no)
+""")
+
+PARSE_PRICE_SQL = _q("""
+SELECT r.file_path, r.line_no, r.unit_price AS unit_price_text, t.unit_price
+FROM shard_rows r JOIN typed t USING (file_path, line_no)
+""")
+
+DEFAULT_CURRENCY_SQL = _q("SELECT file_path, line_no, currency FROM typed")
+
+VALIDATE_ORDERS_SQL = _q("SELECT file_path, line_no, len(reasons) = 0 AS is_valid, reasons FROM typed")
+
+DERIVE_REVENUE_SQL = _q("SELECT file_path, line_no, quantity, unit_price, revenue FROM valid")
+
+DEDUP_FIRST_PER_SHARD_SQL = _q("""
+SELECT file_path, order_id, line_no, order_date, region, category, customer, quantity, unit_price, currency
+FROM ranked WHERE rn = 1
+""")
+
+_LISTED_OK = "file_path IN (SELECT file_path FROM header_check WHERE ok)"
+
+DATE_FORMAT_MIX_SQL = _q(rf"""
+SELECT r.file_path,
+  CASE WHEN r.order_date IS NULL OR trim(r.order_date, ' ') = '' THEN 'blank'
+       WHEN t.order_date IS NULL THEN 'unparsed'
+       WHEN regexp_full_match(trim(r.order_date, ' '), '\d{{4}}-\d{{1,2}}-\d{{1,2}}') THEN 'ymd'
+       WHEN regexp_full_match(trim(r.order_date, ' '), '\d{{1,2}}/\d{{1,2}}/\d{{4}}') THEN 'mdy'
+       ELSE 'dmy' END AS format,
+  count(*)::BIGINT AS rows
+FROM shard_rows r JOIN typed t USING (file_path, line_no)
+WHERE r.{_LISTED_OK} GROUP BY 1, 2
+""")
+
+PRICE_FORMAT_MIX_SQL = _q(rf"""
+SELECT file_path,
+  CASE WHEN unit_price IS NULL OR trim(unit_price, ' ') = '' THEN 'blank'
+       WHEN starts_with(trim(unit_price, ' '), '$') THEN 'dollar'
+       WHEN regexp_matches(trim(unit_price, ' '), '^[A-Za-z]{{3}} ') THEN 'code_prefix'
+       WHEN contains(trim(unit_price, ' '), ',') AND NOT contains(trim(unit_price, ' '), '.') THEN 'decimal_comma'
+       WHEN regexp_full_match(trim(unit_price, ' '), '[0-9]*\.?[0-9]*')
+            AND regexp_matches(trim(unit_price, ' '), '[0-9]') THEN 'plain'
+       ELSE 'other' END AS form,
+  count(*)::BIGINT AS rows
+FROM shard_rows WHERE {_LISTED_OK} GROUP BY 1, 2
+""")
+
+AMBIGUOUS_DATES_SQL = _q(rf"""
+SELECT hc.file_path, coalesce(a.dated, 0)::BIGINT AS dated, coalesce(a.ambiguous, 0)::BIGINT AS ambiguous,
+  CASE WHEN coalesce(a.dated, 0) > 0 THEN a.ambiguous / a.dated END AS share
+FROM header_check hc LEFT JOIN (
+  SELECT r.file_path, count(t.order_date) AS dated,
+    count(*) FILTER (
+      (regexp_full_match(trim(r.order_date, ' '), '(\d{{1,2}})/(\d{{1,2}})/\d{{4}}')
+       OR regexp_full_match(trim(r.order_date, ' '), '(\d{{1,2}})-(\d{{1,2}})-\d{{4}}'))
+      AND try_cast(regexp_extract(trim(r.order_date, ' '), '^(\d+)[/-](\d+)', 1) AS INT) BETWEEN 1 AND 12
+      AND try_cast(regexp_extract(trim(r.order_date, ' '), '^(\d+)[/-](\d+)', 2) AS INT) BETWEEN 1 AND 12
+      AND try_cast(regexp_extract(trim(r.order_date, ' '), '^(\d+)[/-](\d+)', 1) AS INT)
+          <> try_cast(regexp_extract(trim(r.order_date, ' '), '^(\d+)[/-](\d+)', 2) AS INT)) AS ambiguous
+  FROM shard_rows r JOIN typed t USING (file_path, line_no) GROUP BY 1) a USING (file_path)
+WHERE hc.ok
+""")
+
+REJECT_REASONS_BY_FILE_SQL = _q(f"""
+SELECT * FROM (
+  SELECT file_path, source_shard, reason, count(*)::BIGINT AS rows
+  FROM (SELECT file_path, source_shard, unnest(reasons) AS reason FROM typed WHERE {_LISTED_OK})
+  GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT file_path, source_shard, 'duplicate', rows_dupe FROM file_audit WHERE {_LISTED_OK}
+  UNION ALL
+  SELECT file_path, regexp_extract(file_path, '[^/]*$'), 'malformed', count(*)::BIGINT
+  FROM line_kinds WHERE kind = 'malformed' AND header_ok AND {_LISTED_OK} GROUP BY 1, 2
+) WHERE rows > 0
+""")
+
+DUPLICATE_COPIES_REPORT_SQL = _q(f"""
+SELECT file_path, order_id, count(*)::BIGINT AS copies, count(DISTINCT order_date)::BIGINT AS dates,
+       sum(revenue) FILTER (rn = 1) AS kept_revenue, sum(revenue) FILTER (rn > 1) AS dropped_revenue
+FROM ranked WHERE {_LISTED_OK} GROUP BY 1, 2 HAVING count(*) >= 2
+""")
+
+_LOADS = """
+loads AS (
+  SELECT o.request_id, o.run_id, o.file_path, o.source_shard, o.loaded_by,
+         a.rows_in, a.rows_loaded, a.rows_rejected, a.rows_dupe
+  FROM outcomes o JOIN file_audit a USING (file_path) WHERE o.error IS NULL
+)
+"""
+
+LOADER_TOTALS_SQL = _q("," + _LOADS + """
+SELECT run_id, loaded_by, count(*)::BIGINT AS shards, sum(rows_loaded)::BIGINT AS rows_loaded
+FROM loads GROUP BY 1, 2
+""")
+
+RUN_SUMMARY_SQL = _q("," + _LOADS + """
+SELECT o.run_id, count(*)::BIGINT AS requests, count(*) FILTER (o.error IS NULL)::BIGINT AS loaded,
+  count(*) FILTER (o.error IS NOT NULL)::BIGINT AS failed,
+  coalesce(max(s.rows_in), 0)::BIGINT AS rows_in, coalesce(max(s.rows_loaded), 0)::BIGINT AS rows_loaded,
+  coalesce(max(s.rows_rejected), 0)::BIGINT AS rows_rejected, coalesce(max(s.rows_dupe), 0)::BIGINT AS rows_dupe,
+  min(o.requested_at) AS first_request, max(o.requested_at) AS last_request
+FROM outcomes o LEFT JOIN (
+  SELECT run_id, sum(rows_in) AS rows_in, sum(rows_loaded) AS rows_loaded,
+         sum(rows_rejected) AS rows_rejected, sum(rows_dupe) AS rows_dupe
+  FROM loads GROUP BY 1) s USING (run_id)
+GROUP BY o.run_id
+""")
+
+EMPTIED_SHARDS_SQL = _q("," + _LOADS + """
+, last AS (
+  SELECT source_shard, arg_max(file_path, run_id) AS last_file, max(run_id) AS last_run,
+         arg_max(rows_loaded, run_id) AS last_rows, arg_max(rows_in, run_id) AS rows_in
+  FROM loads GROUP BY 1
+)
+SELECT l.source_shard, l.last_file, l.last_run,
+       (SELECT arg_max(p.rows_loaded, p.run_id) FROM loads p
+        WHERE p.source_shard = l.source_shard AND p.run_id < l.last_run AND p.rows_loaded > 0)::BIGINT AS prior_rows,
+       l.rows_in::BIGINT AS rows_in
+FROM last l
+WHERE l.last_rows = 0 AND EXISTS (SELECT 1 FROM loads p WHERE p.source_shard = l.source_shard
+                                  AND p.run_id < l.last_run AND p.rows_loaded > 0)
+""")
+
+SHARD_DELIVERY_HISTORY_SQL = _q("""
+SELECT d.source_shard, d.deliveries, d.first_arrival, d.last_arrival,
+       coalesce(ld.loads, 0)::BIGINT AS loads, w.file_path AS current_file,
+       CASE WHEN w.file_path IS NOT NULL THEN w.file_path = d.latest_file END AS current_is_latest
+FROM (SELECT regexp_extract(file_path, '[^/]*$') AS source_shard, count(*)::BIGINT AS deliveries,
+             min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+             arg_max(file_path, strftime(arrived_at, '%Y-%m-%d %H:%M:%S.%f') || file_path) AS latest_file
+      FROM shard_files GROUP BY 1) d
+LEFT JOIN (SELECT source_shard, count(*) AS loads FROM outcomes WHERE error IS NULL GROUP BY 1) ld USING (source_shard)
+LEFT JOIN winners w USING (source_shard)
+""")
+
+ORDER_ARRIVAL_LAG_SQL = _q("""
+SELECT o.source_shard, sf.arrived_at::DATE AS arrived, min(o.order_date) AS first_order,
+       max(o.order_date) AS last_order,
+       count(*) FILTER (o.order_date < sf.arrived_at::DATE - INTERVAL 30 DAY)::BIGINT AS late,
+       count(*) FILTER (o.order_date > sf.arrived_at::DATE)::BIGINT AS after
+FROM final_orders o JOIN winners w USING (source_shard) JOIN shard_files sf ON sf.file_path = w.file_path
+GROUP BY 1, 2
+""")
+
+RELOAD_CHANGES_SQL = _q("""
+, pairs AS (
+  SELECT * FROM (
+    SELECT request_id, run_id, source_shard, file_path,
+           lag(file_path) OVER (PARTITION BY source_shard ORDER BY run_id) AS prev_file
+    FROM outcomes WHERE error IS NULL) WHERE prev_file IS NOT NULL
+),
+old AS (SELECT p.request_id, c.* EXCLUDE (file_path, source_shard) FROM pairs p JOIN clean c ON c.file_path = p.prev_file),
+new AS (SELECT p.request_id, c.* EXCLUDE (file_path, source_shard) FROM pairs p JOIN clean c ON c.file_path = p.file_path),
+diff AS (
+  SELECT coalesce(o.request_id, n.request_id) AS request_id, coalesce(o.order_id, n.order_id) AS order_id,
+    CASE WHEN o.order_id IS NULL THEN 'added' WHEN n.order_id IS NULL THEN 'removed'
+         WHEN (o.order_date, o.region, o.category, o.customer, o.quantity, o.unit_price, o.currency, o.revenue)
+              IS DISTINCT FROM (n.order_date, n.region, n.category, n.customer, n.quantity, n.unit_price, n.currency, n.revenue)
+         THEN 'changed' END AS change
+  FROM old o FULL JOIN new n ON o.request_id = n.request_id AND o.order_id = n.order_id
+)
+SELECT d.request_id, p.run_id, p.source_shard, d.order_id, d.change
+FROM diff d JOIN pairs p USING (request_id) WHERE d.change IS NOT NULL
+""")
