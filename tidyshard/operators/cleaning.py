@@ -95,11 +95,10 @@ def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "region", "category", "customer", "quantity", "unit_price", "currency", *keep)
     reasons = rule_failures(F.col("order_id"), F.col("order_date"),
                             F.col("quantity"), F.col("unit_price"))
-    return (typed
-            .withColumn("reasons", reasons)
-            .withColumn("is_valid", F.size("reasons") == 0)
-            .withColumn("revenue", F.when(F.col("is_valid"),
-                                          F.col("quantity").cast("double") * F.col("unit_price"))))
+    valid = F.size(reasons) == 0
+    return typed.select(
+        "*", reasons.alias("reasons"), valid.alias("is_valid"),
+        F.when(valid, F.col("quantity").cast("double") * F.col("unit_price")).alias("revenue"))
 
 
 def validate_orders(rows: DataFrame) -> DataFrame:

@@ -171,10 +171,9 @@ class ShardText:
                       .distinct()
                       .join(blocks.hint("shuffle_hash"), ["file_path", "block"])
                       .drop("block"))
-        return (joined
-                .withColumn("text", text)
-                .withColumn("fields", csv.split_fields(F.col("text")))
-                .withColumn("field_gap", F.size("fields") - F.col("n_fields")))
+        fields = csv.split_fields(F.col("text"))
+        return (joined.select("*", text.alias("text"))
+                .select("*", fields.alias("fields"), (F.size(fields) - F.col("n_fields")).alias("field_gap")))
 
     def rows(self, files: DataFrame | None = None, keep: tuple[str, ...] = (),
              with_text: bool = False) -> DataFrame:
