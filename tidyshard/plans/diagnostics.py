@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.functions import values as V
 from tidyshard.operators import cleaning
-from tidyshard.operators.dedup import dedup_first_per_shard
+from tidyshard.operators.dedup import TIE_BREAK, dedup_first_per_shard, order_key
 from tidyshard.operators.loading import load_files
 from tidyshard.plans.store import load_time
 from tidyshard.session import new_work_path
@@ -70,19 +70,18 @@ def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
 def duplicate_copies(typed: DataFrame) -> DataFrame:
     """Per (file, order id) with at least two valid copies: the copies, their
     distinct dates, the kept copy's revenue and the revenue dropped."""
-    valid = typed.filter("is_valid")
-    kept = dedup_first_per_shard(valid).select("file_path", "order_id", F.col("line_no").alias("kept_line"))
-    stats = (valid.groupBy("file_path", "order_id")
+    kept = order_key(["order_date", *TIE_BREAK], payload=["line_no", "revenue"])
+    stats = (typed.filter("is_valid")
+             .groupBy("file_path", "order_id")
              .agg(F.count(F.lit(1)).alias("copies"),
-                  F.count_distinct("order_date").alias("dates"))
+                  F.count_distinct("order_date").alias("dates"),
+                  F.min(kept).alias("kept"),
+                  F.sum("revenue").alias("total"))
              .filter(F.col("copies") >= 2))
-    split = (valid.join(stats.select("file_path", "order_id"), ["file_path", "order_id"])
-             .join(kept, ["file_path", "order_id"])
-             .groupBy("file_path", "order_id")
-             .agg(F.sum(F.when(F.col("line_no") == F.col("kept_line"), F.col("revenue"))).alias("kept_revenue"),
-                  F.sum(F.when(F.col("line_no") != F.col("kept_line"), F.col("revenue"))).alias("dropped_revenue")))
-    return stats.join(split, ["file_path", "order_id"]).select(
-        "file_path", "order_id", "copies", "dates", "kept_revenue", "dropped_revenue")
+    # The dropped copies carry the group's total less the kept copy's revenue.
+    return stats.select("file_path", "order_id", "copies", "dates",
+                        F.col("kept.revenue").alias("kept_revenue"),
+                        (F.col("total") - F.col("kept.revenue")).alias("dropped_revenue"))
 
 
 def date_format_mix(rows: DataFrame) -> DataFrame:
