@@ -14,7 +14,7 @@ from tidyshard.operators import cleaning
 from tidyshard.operators.dedup import TIE_BREAK, dedup_first_per_shard, order_key
 from tidyshard.operators.loading import load_files
 from tidyshard.plans.store import load_time
-from tidyshard.session import new_work_path
+from tidyshard.session import job, new_work_path
 from tidyshard.sources.feed import read_feed
 from tidyshard.sources.shards import ShardText, header_check, header_layout_census
 
@@ -129,52 +129,64 @@ def ambiguous_dates(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 # -- jobs over a feed folder ------------------------------------------------------
 
+@job
 def read_shard_rows_job(spark: SparkSession, source: str) -> DataFrame:
     return _text(spark, source)[1].rows()
 
 
+@job
 def line_census_job(spark: SparkSession, source: str) -> DataFrame:
     return _text(spark, source)[1].census()
 
 
+@job
 def shard_header_check_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     return header_check(feed.shard_files, text)
 
 
+@job
 def header_layout_census_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     return header_layout_census(feed.shard_files, text)
 
 
+@job
 def normalize_text_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.normalize_text(_text(spark, source)[1].rows())
 
 
+@job
 def parse_dates_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.parse_dates(_text(spark, source)[1].rows())
 
 
+@job
 def parse_quantity_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.parse_quantity(_text(spark, source)[1].rows())
 
 
+@job
 def parse_price_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.parse_price(_text(spark, source)[1].rows())
 
 
+@job
 def default_currency_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.default_currency(_text(spark, source)[1].rows())
 
 
+@job
 def validate_orders_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.validate_orders(_text(spark, source)[1].rows())
 
 
+@job
 def derive_revenue_job(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.derive_revenue(_text(spark, source)[1].rows())
 
 
+@job
 def dedup_first_per_shard_job(spark: SparkSession, source: str) -> DataFrame:
     typed = cleaning.typed_orders(_text(spark, source)[1].rows()).filter("is_valid")
     return dedup_first_per_shard(typed).select(
@@ -182,10 +194,12 @@ def dedup_first_per_shard_job(spark: SparkSession, source: str) -> DataFrame:
         "customer", "quantity", "unit_price", "currency")
 
 
+@job
 def clean_orders_job(spark: SparkSession, source: str) -> DataFrame:
     return load_files(_text(spark, source)[1]).orders
 
 
+@job
 def audit_counts_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     return load_files(text, listed_files(feed.shard_files)).audit
@@ -200,11 +214,13 @@ def stamp_provenance(orders: DataFrame, loaded_by: str = "w1", at: dt.datetime |
                     "loaded_by", "load_ts"))
 
 
+@job
 def stamp_provenance_job(spark: SparkSession, source: str, loaded_by: str = "w1",
                          at: dt.datetime | None = None) -> DataFrame:
     return stamp_provenance(load_files(_text(spark, source)[1]).orders, loaded_by, at)
 
 
+@job
 def reject_reasons_by_file_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     files = listed_files(feed.shard_files)
@@ -212,27 +228,32 @@ def reject_reasons_by_file_job(spark: SparkSession, source: str) -> DataFrame:
     return reject_reasons(typed, load_files(text, files).audit, text.census())
 
 
+@job
 def quarantine_rejects_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     rows = quarantine(text, listed_files(feed.shard_files))
     return write_quarantine(rows, new_work_path(spark, "quarantine"))
 
 
+@job
 def duplicate_copies_report_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     return duplicate_copies(cleaning.typed_orders(text.rows(listed_files(feed.shard_files))))
 
 
+@job
 def date_format_mix_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     return date_format_mix(text.rows(listed_files(feed.shard_files)))
 
 
+@job
 def price_format_mix_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     return price_format_mix(text.rows(listed_files(feed.shard_files)))
 
 
+@job
 def ambiguous_dates_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
     files = listed_files(feed.shard_files)

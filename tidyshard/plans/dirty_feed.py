@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyshard.operators import defects
 from tidyshard.plans.replay import LoadContext, converged_orders
-from tidyshard.session import new_work_path
+from tidyshard.session import job, new_work_path
 from tidyshard.sources.export import write_shards
 
 
@@ -20,32 +20,39 @@ def clean_text_rows(spark: SparkSession, source: str) -> DataFrame:
     return defects.render_clean_rows(converged_orders(LoadContext.read(spark, source)))
 
 
+@job
 def render_clean_rows_job(spark: SparkSession, source: str) -> DataFrame:
     return clean_text_rows(spark, source)
 
 
+@job
 def mess_dates_job(spark: SparkSession, source: str, seed: int = defects.DEFAULT_SEED) -> DataFrame:
     return defects.mess_dates(clean_text_rows(spark, source), seed)
 
 
+@job
 def mess_prices_job(spark: SparkSession, source: str, seed: int = defects.DEFAULT_SEED) -> DataFrame:
     return defects.mess_prices(clean_text_rows(spark, source), seed)
 
 
+@job
 def mess_text_job(spark: SparkSession, source: str, seed: int = defects.DEFAULT_SEED) -> DataFrame:
     return defects.mess_text(clean_text_rows(spark, source), seed)
 
 
+@job
 def inject_defects_job(spark: SparkSession, source: str, rate: float = defects.DEFECT_RATE,
                        seed: int = defects.DEFAULT_SEED) -> DataFrame:
     return defects.inject_defects(clean_text_rows(spark, source), rate, seed)
 
 
+@job
 def inject_duplicates_job(spark: SparkSession, source: str, rate: float = defects.DUPLICATE_RATE,
                           lookback: int = defects.LOOKBACK, seed: int = defects.DEFAULT_SEED) -> DataFrame:
     return defects.inject_duplicates(clean_text_rows(spark, source), rate, lookback, seed)
 
 
+@job
 def write_shards_job(spark: SparkSession, source: str) -> DataFrame:
     """Write the converged orders, with defects injected, as CSV shards in a
     new folder; return the rows written per shard."""

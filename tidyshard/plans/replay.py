@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidyshard.operators.loading import FileLoad, load_files
 from tidyshard.plans.requests import request_outcomes
 from tidyshard.plans.store import ORDERS_SCHEMA, Store, load_time
-from tidyshard.session import new_work_path
+from tidyshard.session import cache_small, job, new_work_path
 from tidyshard.sources.feed import Feed, read_feed
 from tidyshard.sources.shards import LINES_PER_BLOCK, ShardText
 
@@ -42,7 +42,7 @@ class LoadContext:
     def from_feed(cls, feed: Feed, lines_per_block: int = LINES_PER_BLOCK) -> "LoadContext":
         text = ShardText(feed.shard_lines, lines_per_block)
         # One row per request: cached, since every step of a load reads it.
-        outcomes = request_outcomes(feed.shard_files, text, feed.load_requests).persist()
+        outcomes = cache_small(request_outcomes(feed.shard_files, text, feed.load_requests))
         return cls(feed, text, outcomes)
 
     @classmethod
@@ -100,8 +100,7 @@ def write_load(store: Store, load: FileLoad, at: dt.datetime | None = None,
     ts = load_time(at)
     groups = load.groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        audit = (load.audit.withColumn("load_ts", ts)
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        audit = cache_small(load.audit.withColumn("load_ts", ts))
         emptied = [r.source_shard for r in
                    audit.filter(F.col("rows_loaded") == 0).select("source_shard").collect()]
         store.replace_orders(stamp_orders(load.orders, ts), emptied)
@@ -151,6 +150,7 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_work_path(spark, "store"))
 
 
+@job
 def replayed_store(spark: SparkSession, source: str) -> tuple[Store, LoadContext]:
     ctx = LoadContext.read(spark, source)
     store = new_store(spark)
@@ -158,12 +158,14 @@ def replayed_store(spark: SparkSession, source: str) -> tuple[Store, LoadContext
     return store, ctx
 
 
+@job
 def replay_load_runs(spark: SparkSession, source: str) -> DataFrame:
     """Replay every load run into a new, empty store; return its orders."""
     store, _ = replayed_store(spark, source)
     return store.orders()
 
 
+@job
 def final_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """The audit table after replaying all runs: one row per shard."""
     store, _ = replayed_store(spark, source)

@@ -6,14 +6,13 @@ a byte-order mark, no header at all), blank and malformed lines, and line
 records stored twice.  This module turns the text into rows bound to the
 eight order columns by name.
 
-Plan shape.  The lines are read once and shuffled once, on (file, block of
-line numbers).  A block holds at most ``lines_per_block`` lines, so a file
-holding a large share of all lines is spread over many tasks instead of one.
-That single shuffle also removes repeated line records, and every per-file
-fact (header, line count) is aggregated from its output, so Spark reuses the
-exchange rather than scanning the text again.  The per-block layout table is
-small (one row per file and block) and is joined back with a shuffled hash
-join that moves only the small side.
+Plan shape.  Two light passes build one layout row per file (line 1, and the
+greatest line number, which reads no text).  The line text is then shuffled
+once; that shuffle also removes repeated line records.  With a layout table
+of checked size it is broadcast and lines hash on (file, line number);
+beyond that size lines hash on (file, block of line numbers) and meet one
+layout row per block in a shuffled hash join that moves only the small side.
+Either way a file holding a large share of all lines spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyshard.functions import csv
+from tidyshard.session import cache_small
 
 ORDER_COLUMNS = ("order_id", "order_date", "region", "category",
                  "customer", "quantity", "unit_price", "currency")
@@ -124,7 +124,7 @@ class ShardText:
         once by counting its rows (one per file).  The table is cached: it
         has one row per file and every later step joins it."""
         if self._use_broadcast is None:
-            self.layouts = self.layouts.persist()
+            self.layouts = cache_small(self.layouts)
             self._use_broadcast = self.layouts.count() <= self.broadcast_files
         return self._use_broadcast
 
