@@ -19,8 +19,17 @@ def brute_force(rows, pick):
     return sorted(out, key=repr)
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Runs then reach the merge in many batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, "20")
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("keep, pick", [("smallest", min), ("largest", max)])
-def test_groups_equal_brute_force(spark, keep, pick):
+def test_groups_equal_brute_force(spark, keep, pick, small_batches):
     rows = [(i, f"text {i % 37}" if i % 3 else "hot", None, i) for i in range(900)]
     rows += [(None, "text 1", "x", 1), (901, None, "x", None), (902, "", "x", None), (903, "Hot", "x", None), (904, "é" * 70000, "", 0), (904, "é" * 70000, "", 0)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(7)

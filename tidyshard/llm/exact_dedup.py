@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidyshard.llm.tables import look_up, read_table, saved, shuffle_width, whole_text
 
 RUN = "slot int, digest binary, n_bytes long, keep long, copies long"
+RUN_FIELDS = pa.schema([("slot", pa.int32()), ("digest", pa.binary()), ("n_bytes", pa.int64()), ("keep", pa.int64()), ("copies", pa.int64())])
 
 
 def _merge(keep: str):
@@ -33,14 +34,13 @@ def _merge(keep: str):
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # its digest may go on in the next batch
         for batch in batches:
-            run = pa.Table.from_batches([batch])
+            run = pa.Table.from_arrays(batch.columns, schema=RUN_FIELDS)
             run = run if last is None else pa.concat_tables([last, run])
             if not run.num_rows:
                 continue
             run = run.group_by(["slot", "digest", "n_bytes"], use_threads=False).aggregate(
                 [("keep", pick), ("copies", "sum")])
-            run = run.select(["slot", "digest", "n_bytes", f"keep_{pick}", "copies_sum"]).rename_columns(
-                ["slot", "digest", "n_bytes", "keep", "copies"])
+            run = run.select(["slot", "digest", "n_bytes", f"keep_{pick}", "copies_sum"]).rename_columns(RUN_FIELDS.names)
             last = run.slice(run.num_rows - 1)
             yield from run.slice(0, run.num_rows - 1).to_batches()
         if last is not None:
