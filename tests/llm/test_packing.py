@@ -47,8 +47,10 @@ def test_words_encode_as_whole_texts(tokenizer_path, spark, sf0001):
     plain, words = Tokenizer.from_file(tokenizer_path), WordTokens(tokenizer_path, most_words=50)
     texts = [r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     texts += ["", " \n", "I'll DON'T x y\x0bz\x1cq", "é ́x ΑΣ ΣΑΣ", "a<|endoftext|>b <|endoftext|>", "x" * 3000]
-    for text in texts:
-        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts += ["one.two three., four).. İstanbul Å ½. x². 12.", "a‘b’. “c”, d— e…", "' 's. it's! 're,"]
+    for group in (texts, texts[-9:], [text for text in texts[:30] for _ in "ab"]):
+        for text, ids in zip(group, words.encode(group)):
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_cover_every_document_once(tokenizer_path, spark):

@@ -29,8 +29,9 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 SENTENCE_FINE = 2  # padding tokens that an unbroken document is worth
 WORD_FINE = 24  # the same for an unbroken sentence
-STRIDE = 64  # distance of cuts allowed inside sentences longer than this
+STRIDE = 256  # distance of cuts allowed inside sentences longer than this
 BLOCK_TOKENS = 1 << 19
+GROUP_CHARACTERS = 1 << 18  # of the texts encoded together
 END_ID = 1
 
 
@@ -120,6 +121,21 @@ def _pack(rests: list[_Rest], ends_sentence: np.ndarray, size: int, final: bool,
     return pieces, left, first + sequence
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Identifiers and texts of a few documents at a time."""
+    doc_ids, texts, held = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            doc_ids.append(doc_id)
+            texts.append(text.as_py())
+            held += len(texts[-1])
+            if held >= GROUP_CHARACTERS:
+                yield doc_ids, texts
+                doc_ids, texts, held = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in
     which sequence, with the CRC-32 of its ids.
@@ -132,20 +148,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> Da
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_path)
-        vocabulary = tokens.tokenizer.get_vocab(with_added_tokens=True)
-        ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-        for word, i in vocabulary.items():
+        ends_sentence = np.zeros(len(tokens.ends_part), bool)
+        for word, i in tokens.vocabulary.items():
             ends_sentence[i] = word.removesuffix("</w>").rstrip("\"')")[-1:] in (".", "!", "?") and word.endswith("</w>")
         rests, held, sequence = [], 0, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokens.encode(text.as_py()), np.uint32(END_ID))
+        for doc_ids, texts in _groups(batches):
+            for doc_id, ids in zip(doc_ids, tokens.encode(texts)):
+                ids = np.append(ids, np.uint32(END_ID))
                 rests.append(_Rest(doc_id, 0, ids, len(ids)))
                 held += len(ids)
-                if held >= BLOCK_TOKENS:
-                    pieces, rests, sequence = _pack(rests, ends_sentence, size, False, sequence)
-                    held = sum(len(r.ids) for r in rests)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], schema=schema)
+            if held >= BLOCK_TOKENS:
+                pieces, rests, sequence = _pack(rests, ends_sentence, size, False, sequence)
+                held = sum(len(r.ids) for r in rests)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], schema=schema)
         if rests:
             pieces, _, _ = _pack(rests, ends_sentence, size, True, sequence)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], schema=schema)

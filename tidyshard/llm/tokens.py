@@ -2,48 +2,93 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from tokenizers import Tokenizer
 
+TAIL = b".,!?;:%$&*#|"  # signs that end words; after letters or digits they are encoded apart
+TOGETHER = 500  # words encoded in one call
+
+
+def _lettered(word: bytes) -> bool:
+    """Whether a word is letters alone."""
+    return word.isalpha() or not word.isascii() and word.decode("utf-8", "replace").isalpha()
+
 
 class WordTokens:
     """Encodes texts word by word and remembers the ids of words.
 
-    Right for tokenizers that drop white space and never join two words: the
-    ids of a text are then the ids of its words in turn.  The memory is emptied
-    when it holds ``most_words``."""
+    Right for tokenizers that drop case and white space, never join two words, part
+    letters from signs, and mark the last token of each part with ``</w>``: the ids of a
+    text are then the ids of its words in turn.  The memory is emptied when it
+    holds ``most_words``."""
 
     def __init__(self, path: str, most_words: int = 400_000):
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
+        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_part = np.zeros(max(self.vocabulary.values()) + 1, bool)
+        self.ends_part[[i for token, i in self.vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.index: dict[bytes, int] = {}
-        self.ids, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), 0
+        self.ids, self.ends, self.used = np.zeros(1 << 16, np.uint16 if len(self.ends_part) <= 1 << 16 else np.uint32), np.zeros(1 << 14, np.int32), 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        sizes = np.fromiter((len(x.ids) for x in found), np.int64, len(found))
-        known, total = len(self.index), int(sizes.sum())
-        while self.used + total > len(self.ids):
+    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        known = len(self.index)
+        while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while known + len(words) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.used:self.used + total] = np.fromiter((i for x in found for i in x.ids), np.uint32, total)
+        self.ids[self.used:self.used + len(ids)] = ids
         self.ends[known + 1:known + 1 + len(words)] = self.used + np.cumsum(sizes)
-        self.used += total
+        self.used += len(ids)
         self.index.update(zip(words, range(known, known + len(words))))
 
-    def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        if not words:
-            return np.zeros(0, np.uint32)
+    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}  # words that end in signs: what comes before these, and the signs
+        for word in words:
+            core = word.rstrip(TAIL)
+            if core != word and (core.isalnum() or _lettered(core)):
+                parts[word] = core, word[len(core):]
+        single = words.difference(parts).union(itertools.chain.from_iterable(parts.values())).difference(self.index)
+        plain = [w for w in single if _lettered(w)]
+        for at in range(0, len(plain), TOGETHER):  # many words as one text; each ends with one marked token
+            some = plain[at:at + TOGETHER]
+            ids, _ = self._encode([b" ".join(some)])
+            stops = np.flatnonzero(self.ends_part[ids]) + 1
+            if len(stops) == len(some):
+                self._add(some, ids, np.diff(stops, prepend=0))
+            else:  # lower case parts some letters from their accents
+                self._add(some, *self._encode(some))
+        others = [w for w in single if w not in self.index]
+        self._add(others, *self._encode(others))
+        places = np.fromiter(map(self.index.__getitem__, itertools.chain.from_iterable(parts.values())), np.int64, 2 * len(parts))
+        ids, sizes = self._gather(places)
+        self._add(list(parts), ids, sizes[::2] + sizes[1::2])
+
+    def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, and the number of each."""
+        starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+        return self.ids[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))], sizes
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        # The tokenizer ignores case, and only ASCII letters and white space are touched here.
+        split = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
+        words = list(itertools.chain.from_iterable(split))
         if len(self.index) > self.most_words:
             self._forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.index]
+        new = set(words).difference(self.index)
         if new:
             self._learn(new)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
-        before = np.cumsum(sizes) - sizes
-        return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+        places = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        ids, sizes = self._gather(places)
+        stops = np.append(0, np.cumsum(sizes))[np.cumsum([0] + [len(words) for words in split])]
+        return [ids[a:b].astype(np.uint32) for a, b in itertools.pairwise(stops.tolist())]
