@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidyshard.llm.fm_index import FMIndex
 from tidyshard.llm.tables import keep_rows, read_table, whole_text
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 MOST_BENCHMARK_BYTES = 64 << 20
 FOUND = ("doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, stop: long>>")
 

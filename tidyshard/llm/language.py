@@ -67,7 +67,7 @@ def pooled(tagger: ByteTagger, texts: list[bytes]) -> np.ndarray:
     return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
 
-def _groups(texts: pa.Array, most_bytes: int = 1 << 24) -> Iterator[list[bytes]]:
+def _groups(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[list[bytes]]:
     group, held = [], 0
     for text in texts:
         group.append((text.as_py() or "").encode("utf-8", "surrogatepass"))
