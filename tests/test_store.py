@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidyshard.plans import operations
+from tidyshard.plans import history, operations
 from tidyshard.plans.replay import LoadContext, apply_runs, replay
 from tidyshard.plans.store import Store
 from tidyshard.session import new_work_path
@@ -97,9 +97,9 @@ def test_odd_shard_names_round_trip_and_clear(spark, store):
     replay(store, ctx)
     assert sorted(r.source_shard for r in store.orders().collect()) == ["007", "ORDERS.CSV", "a b+c's \"q\".csv"]
     cleared = operations.clear_shards(store)
-    assert sorted(cleared) == ["007", "ORDERS.CSV", "a b+c's \"q\".csv"]
+    assert sorted(r.source_shard for r in cleared.collect()) == ["007", "ORDERS.CSV", "a b+c's \"q\".csv"]
     assert store.orders().count() == 0 and store.audit().count() == 0
-    operations.clear_shards(store, ["007", "never-stored"])
+    operations.clear_shards(store, spark.createDataFrame([("007",), ("never-stored",)], "source_shard string"))
     assert store.orders().count() == 0
 
 
@@ -109,7 +109,12 @@ def test_full_refresh_discards_earlier_content(spark, store):
     ctx = ctx_for(spark, files, [(1, 1, "d1/other.csv", "w9")])
     replay(store, ctx)
     assert orders_of(store) == [("other.csv", "B1", 1, "w9")]
-    report = {r.source_shard: r.file_path for r in operations.full_refresh(store, ctx).collect()}
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(mode, "dynamic")  # old rows have to go whatever the session's mode is
+    try:
+        report = {r.source_shard: r.file_path for r in operations.full_refresh(store, ctx).collect()}
+    finally:
+        spark.conf.unset(mode)
     assert report == {"orders_shard_a.csv": "d2/orders_shard_a.csv", "orders_shard_b.csv": "d1/orders_shard_b.csv"}
     assert [o[:2] for o in orders_of(store)] == [("orders_shard_a.csv", "A1"), ("orders_shard_a.csv", "A3"),
                                                   ("orders_shard_b.csv", "B1")]
@@ -133,3 +138,39 @@ def test_resume_after_interruption(spark, store):
     replay(fresh, ctx)
     assert orders_of(store) == orders_of(fresh) and audit_of(store) == audit_of(fresh)
     assert store.last_completed_run() == 8
+
+
+def test_outcomes_tell_why_files_were_not_loaded(spark, store):
+    files = {"d1/orders_shard_a.csv": GOOD_A, "d2/orders_shard_a.csv": GOOD_A2, "d1/orders_shard_b.csv": GOOD_B,
+             "d1/orders_shard_c.csv": "order_id\nA1\n", "d1/orders_shard_d.csv": ""}
+    reqs = [(i, 1, path, "w1") for i, path in enumerate([*files, "d9/orders_shard_e.csv"])]
+    ctx = ctx_for(spark, files, reqs)
+    replay(store, ctx)
+    header = "missing: order_date, region, category, customer, quantity, unit_price, currency"
+    assert {r.file_path: r.error for r in store.outcomes().collect()} == {
+        "d1/orders_shard_a.csv": "name collision", "d2/orders_shard_a.csv": "name collision", "d1/orders_shard_b.csv": None,
+        "d1/orders_shard_c.csv": header, "d1/orders_shard_d.csv": "empty file", "d9/orders_shard_e.csv": "missing file"}
+    operations.full_refresh(store, ctx)
+    assert {r.source_shard: (r.run_id, r.ok, r.error) for r in store.outcomes().collect()} == {
+        "orders_shard_a.csv": (None, True, None), "orders_shard_b.csv": (None, True, None),
+        "orders_shard_c.csv": (None, False, header), "orders_shard_d.csv": (None, False, "empty file")}
+
+
+def test_throughput_counts_requests_without_an_end(spark):
+    ctx = ctx_for(spark, {"d1/orders_shard_a.csv": GOOD_A, "d1/orders_shard_b.csv": GOOD_B},
+                  [(1, 1, "d1/orders_shard_a.csv", "w1"), (2, 1, "d1/orders_shard_b.csv", "w1"), (3, 2, "nowhere", "w1")])
+    at = dt.datetime(2026, 1, 2, 0, 0, 2, 500000)
+    ends = spark.createDataFrame([(1, at), (1, at), (99, at)], "request_id long, finished_at timestamp_ntz")
+    got = {r.run_id: tuple(r)[1:] for r in history.load_throughput(ctx.outcomes, history.successful_loads(ctx), ends).collect()}
+    assert got == {1: (3, dt.datetime(2026, 1, 2), at, 1, 2.5, 1.2), 2: (0, dt.datetime(2026, 1, 3), None, 1, None, None)}
+
+
+def test_stale_deliveries_are_newer_files_that_nobody_requested(spark):
+    files = {f"d{i}/orders_shard_a.csv": GOOD_A for i in range(4)}  # one arrives each hour
+    ctx = ctx_for(spark, files, [(1, 1, "d1/orders_shard_a.csv", "w1"), (2, 2, "d1/orders_shard_a.csv", "w1"), (3, 3, "d3/orders_shard_a.csv", "w1")])
+    fixes = spark.createDataFrame([("fix/orders_shard_a.csv", dt.datetime(2026, 1, 2, 12)), ("fix/orders_shard_b.csv", dt.datetime(2026, 1, 1))],
+                                  "file_path string, arrived_at timestamp_ntz")
+    got = {r.file_path: (r.stale_loads, r.last_run, r.last_file, r.still_stored)
+           for r in history.stale_deliveries([ctx.feed.shard_files, fixes], ctx.outcomes).collect()}
+    assert got == {"d2/orders_shard_a.csv": (2, 2, "d1/orders_shard_a.csv", False),
+                   "fix/orders_shard_a.csv": (2, 3, "d3/orders_shard_a.csv", True)}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidyshard.operators.loading import FileLoad, load_files
 from tidyshard.plans.requests import request_outcomes
 from tidyshard.plans.store import ORDERS_SCHEMA, Store, load_time
-from tidyshard.session import cache_small, job, new_work_path
+from tidyshard.session import keep_small, new_work_path
 from tidyshard.sources.feed import Feed, read_feed
 from tidyshard.sources.shards import LINES_PER_BLOCK, ShardText
 
@@ -41,8 +41,7 @@ class LoadContext:
     @classmethod
     def from_feed(cls, feed: Feed, lines_per_block: int = LINES_PER_BLOCK) -> "LoadContext":
         text = ShardText(feed.shard_lines, lines_per_block)
-        # One row per request: cached, since every step of a load reads it.
-        outcomes = cache_small(request_outcomes(feed.shard_files, text, feed.load_requests))
+        outcomes = keep_small(request_outcomes(feed.shard_files, text, feed.load_requests), "outcomes")
         return cls(feed, text, outcomes)
 
     @classmethod
@@ -100,9 +99,8 @@ def write_load(store: Store, load: FileLoad, at: dt.datetime | None = None,
     ts = load_time(at)
     groups = load.groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        audit = cache_small(load.audit.withColumn("load_ts", ts))
-        emptied = [r.source_shard for r in
-                   audit.filter(F.col("rows_loaded") == 0).select("source_shard").collect()]
+        audit = keep_small(load.audit.withColumn("load_ts", ts), "audit")
+        emptied = audit.filter(F.col("rows_loaded") == 0)
         store.replace_orders(stamp_orders(load.orders, ts), emptied)
         if between_writes is not None:
             between_writes()
@@ -118,10 +116,9 @@ def apply_runs(store: Store, ctx: LoadContext, runs: Column | None = None,
     """Apply the selected runs (all when None) as one batch and record them
     as complete.  Returns the audit rows written."""
     audit = write_load(store, converged(ctx, runs), at, between_writes)
-    ids = ctx.outcomes.select("run_id").distinct()
-    if runs is not None:
-        ids = ids.filter(runs)
-    store.record_runs(ids, at)
+    outcomes = ctx.outcomes if runs is None else ctx.outcomes.filter(runs)
+    store.record_outcomes(outcomes)
+    store.record_runs(outcomes.select("run_id").distinct(), at)
     return audit
 
 
@@ -150,7 +147,6 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_work_path(spark, "store"))
 
 
-@job
 def replayed_store(spark: SparkSession, source: str) -> tuple[Store, LoadContext]:
     ctx = LoadContext.read(spark, source)
     store = new_store(spark)
@@ -158,14 +154,12 @@ def replayed_store(spark: SparkSession, source: str) -> tuple[Store, LoadContext
     return store, ctx
 
 
-@job
 def replay_load_runs(spark: SparkSession, source: str) -> DataFrame:
     """Replay every load run into a new, empty store; return its orders."""
     store, _ = replayed_store(spark, source)
     return store.orders()
 
 
-@job
 def final_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """The audit table after replaying all runs: one row per shard."""
     store, _ = replayed_store(spark, source)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidyshard.functions.values import ascii_lower, percent_kept, round_money
 from tidyshard.plans.replay import LoadContext, converged, converged_orders, replayed_store
-from tidyshard.session import job
 
 
 def _counts(*extra):
@@ -196,98 +195,79 @@ def _audit(spark: SparkSession, source: str) -> DataFrame:
     return converged(LoadContext.read(spark, source)).audit
 
 
-@job
 def store_summary_job(spark: SparkSession, source: str) -> DataFrame:
     return store_summary(_orders(spark, source))
 
 
-@job
 def revenue_by_region_job(spark: SparkSession, source: str) -> DataFrame:
     return revenue_by_region(_orders(spark, source))
 
 
-@job
 def revenue_by_category_job(spark: SparkSession, source: str) -> DataFrame:
     return revenue_by_category(_orders(spark, source))
 
 
-@job
 def monthly_trend_job(spark: SparkSession, source: str) -> DataFrame:
     return monthly_trend(_orders(spark, source))
 
 
-@job
 def top_customers_job(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
     return top_customers(_orders(spark, source), k)
 
 
-@job
 def audit_report_job(spark: SparkSession, source: str) -> DataFrame:
     return audit_report(_audit(spark, source))
 
 
-@job
 def quality_summary_job(spark: SparkSession, source: str) -> DataFrame:
     return quality_summary(_audit(spark, source))
 
 
-@job
 def store_status_job(spark: SparkSession, source: str) -> DataFrame:
     store, _ = replayed_store(spark, source)
     return store_status(store.orders(), store.audit())
 
 
-@job
 def monthly_trend_by_region_job(spark: SparkSession, source: str) -> DataFrame:
     return monthly_trend_by_region(_orders(spark, source))
 
 
-@job
 def revenue_by_region_category_job(spark: SparkSession, source: str) -> DataFrame:
     return revenue_by_region_category(_orders(spark, source))
 
 
-@job
 def revenue_by_currency_job(spark: SparkSession, source: str) -> DataFrame:
     return revenue_by_currency(_orders(spark, source))
 
 
-@job
 def top_customers_by_region_job(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
     return top_customers_by_region(_orders(spark, source), k)
 
 
-@job
 def customer_activity_job(spark: SparkSession, source: str) -> DataFrame:
     return customer_activity(_orders(spark, source))
 
 
-@job
 def cross_shard_duplicate_ids_job(spark: SparkSession, source: str) -> DataFrame:
     return cross_shard_duplicate_ids(_orders(spark, source))
 
 
-@job
 def customer_case_variants_job(spark: SparkSession, source: str) -> DataFrame:
     return customer_case_variants(_orders(spark, source))
 
 
-@job
 def approx_distinct_customers_by_region_job(spark: SparkSession, source: str) -> DataFrame:
     return approx_distinct_customers_by_region(_orders(spark, source))
 
 
-@job
 def approx_revenue_quantiles_by_category_job(spark: SparkSession, source: str) -> DataFrame:
     return approx_revenue_quantiles_by_category(_orders(spark, source))
 
 
-@job
 def frequent_customers_job(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
     return frequent_customers(_orders(spark, source), share)
 
 
-@job
 def converged_report(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The whole run: replay every load run into a new store, then the banner
     and the six reports over what it holds."""
@@ -304,7 +284,6 @@ def converged_report(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     }
 
 
-@job
 def converged_report_job(spark: SparkSession, source: str) -> DataFrame:
     """The converged report as one table: one row per report line, with the
     report's name, the line's position and its values as a JSON object."""

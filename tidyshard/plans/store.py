@@ -6,9 +6,10 @@ small table, ``runs``, records which load runs are complete, so an
 interrupted replay can resume.
 
 Replacement is by partition: a load of shard B overwrites B's partition with
-dynamic partition overwrite, and a shard whose new load has no rows is
-overwritten with an empty file, because a dynamic overwrite never touches a
-partition it has no rows for.  Tables are always read with their declared
+dynamic partition overwrite.  That never touches a partition it has no rows
+for, so a shard without rows is stored as one row of nulls, which readers of
+the store leave out; any number of shards is emptied in the same write.  A log,
+``load_outcomes``, tells what became of every file that was to be loaded.  Tables are always read with their declared
 schema, so shard names come back exactly as written (never as numbers).
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyshard.session import keep_small
+
 ORDERS_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("order_date", T.DateType()),
@@ -53,17 +56,16 @@ RUNS_SCHEMA = T.StructType([
 
 PARTITION = "source_shard"
 
-# Characters Spark escapes as %XX in partition folder names; everything
-# else, spaces and non-ASCII letters included, is kept as it is.
-_ESCAPED = set('"#%\'*/:=?\\{[]^\x7f') | {chr(i) for i in range(1, 32)}
-
+OUTCOMES_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("source_shard", T.StringType()),
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("error", T.StringType()),
+])
 
-def partition_folder(name: str) -> str:
-    """Folder name Spark writes for ``source_shard=<name>``."""
-    if name == "":
-        return f"{PARTITION}=__HIVE_DEFAULT_PARTITION__"
-    escaped = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in name)
-    return f"{PARTITION}={escaped}"
+# A column of each partitioned table that only the row of an empty shard leaves null.
+ORDERS_PRESENT, AUDIT_PRESENT = "order_id", "rows_in"
 
 
 def load_time(at: dt.datetime | None = None) -> Column:
@@ -95,25 +97,35 @@ class Store:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def outcomes_path(self) -> str:
+        return f"{self.root}/load_outcomes"
+
     # -- reading ----------------------------------------------------------------
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def read(self, path: str, schema: T.StructType, present: str | None = None) -> DataFrame:
+        """A table of the store, without the rows that stand for empty shards."""
         try:
             df = self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], schema)
-        return _select(df, schema)
+        return _select(df.filter(F.col(present).isNotNull()) if present else df, schema)
 
     def orders(self) -> DataFrame:
         """Stored orders in declared column order and types."""
-        return self._read(self.orders_path, ORDERS_SCHEMA)
+        return self.read(self.orders_path, ORDERS_SCHEMA, ORDERS_PRESENT)
 
     def audit(self) -> DataFrame:
-        return self._read(self.audit_path, AUDIT_SCHEMA)
+        return self.read(self.audit_path, AUDIT_SCHEMA, AUDIT_PRESENT)
+
+    def outcomes(self) -> DataFrame:
+        """What became of each file to load: whether it was loaded, else why not.
+        A batch applied again after a failure counts once."""
+        return self.read(self.outcomes_path, OUTCOMES_SCHEMA).distinct()
 
     def completed_runs(self) -> DataFrame:
-        return self._read(self.runs_path, RUNS_SCHEMA)
+        return self.read(self.runs_path, RUNS_SCHEMA)
 
     def last_completed_run(self) -> int | None:
         row = self.completed_runs().agg(F.max("run_id").alias("m")).first()
@@ -132,40 +144,39 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    def _write_partitions(self, rows: DataFrame, path: str, schema: T.StructType) -> None:
+    def replace(self, rows: DataFrame, path: str, schema: T.StructType, emptied: DataFrame | None = None) -> None:
+        """Replace the shards present in ``rows`` by those rows, and leave the
+        shards named in ``emptied`` without any.  Other shards are untouched."""
+        rows = _select(rows, schema)
+        if emptied is not None:
+            rows = rows.unionByName(emptied.select(F.col(PARTITION).cast("string")).distinct(), allowMissingColumns=True)
         # Rebalancing by shard groups each shard's rows into few files while
         # adaptive execution splits a shard too large for one task.
-        (_select(rows, schema)
-         .hint("rebalance", PARTITION)
+        (rows.hint("rebalance", PARTITION)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION)
          .parquet(path))
 
-    def _empty_partitions(self, path: str, schema: T.StructType, shards: list[str]) -> None:
-        data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION])
-        empty = self.spark.createDataFrame([], data_schema)
-        for name in shards:
-            target = f"{path}/{partition_folder(name)}"
-            if self._exists(target):
-                empty.write.mode("overwrite").parquet(target)
-
-    def replace_orders(self, rows: DataFrame, emptied: list[str] = ()) -> None:
-        """Replace the orders of every shard present in ``rows`` by those
-        rows, and leave the shards named in ``emptied`` with no rows.  Other
-        shards are untouched."""
-        self._write_partitions(rows, self.orders_path, ORDERS_SCHEMA)
-        self._empty_partitions(self.orders_path, ORDERS_SCHEMA, list(emptied))
+    def replace_orders(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        self.replace(rows, self.orders_path, ORDERS_SCHEMA, emptied)
 
     def replace_audit(self, rows: DataFrame) -> None:
         """Replace the audit row of every shard present in ``rows``."""
-        self._write_partitions(rows, self.audit_path, AUDIT_SCHEMA)
+        self.replace(rows, self.audit_path, AUDIT_SCHEMA)
+
+    def clear_shards(self, names: DataFrame) -> None:
+        """Remove the orders and audit rows of the shards in ``names``
+        (source_shard).  Names that are not stored are ignored; clearing twice
+        equals clearing once."""
+        for path, schema, held in ((self.orders_path, ORDERS_SCHEMA, self.orders()),
+                                   (self.audit_path, AUDIT_SCHEMA, self.audit())):
+            there = keep_small(names.select(PARTITION).distinct().join(held.select(PARTITION).distinct(), PARTITION), "cleared")
+            self.replace(self.spark.createDataFrame([], schema), path, schema, there)
 
-    def clear_shards(self, names: list[str]) -> None:
-        """Remove the named shards' orders and audit rows.  Names that are
-        not stored are ignored; clearing twice equals clearing once."""
-        self._empty_partitions(self.orders_path, ORDERS_SCHEMA, list(names))
-        self._empty_partitions(self.audit_path, AUDIT_SCHEMA, list(names))
+    def record_outcomes(self, outcomes: DataFrame) -> None:
+        """Append what became of files to the log."""
+        _select(outcomes, OUTCOMES_SCHEMA).write.mode("append").parquet(self.outcomes_path)
 
     def record_runs(self, run_ids: DataFrame, at: dt.datetime | None = None) -> None:
         """Append completed run ids to the run log."""
@@ -173,11 +184,10 @@ class Store:
          .coalesce(1).write.mode("append").parquet(self.runs_path))
 
     def discard(self) -> None:
-        """Empty both tables and the run log, as a fresh full run does."""
-        for path, schema in ((self.orders_path, ORDERS_SCHEMA),
-                             (self.audit_path, AUDIT_SCHEMA)):
+        """Empty both tables and the logs, as a fresh full run does."""
+        for path, schema, keys in ((self.orders_path, ORDERS_SCHEMA, [PARTITION]), (self.audit_path, AUDIT_SCHEMA, [PARTITION]),
+                                   (self.runs_path, RUNS_SCHEMA, []), (self.outcomes_path, OUTCOMES_SCHEMA, [])):
             if self._exists(path):
+                # Static, whatever the session says: a dynamic overwrite by no rows keeps the old ones.
                 (self.spark.createDataFrame([], schema).write.mode("overwrite")
-                 .partitionBy(PARTITION).parquet(path))
-        if self._exists(self.runs_path):
-            self.spark.createDataFrame([], RUNS_SCHEMA).write.mode("overwrite").parquet(self.runs_path)
+                 .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))

@@ -8,10 +8,8 @@ without that setting gets a private temporary folder, as tests use.
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,31 +36,9 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_scopes: list[list[DataFrame]] = []
-
-
-def cache_small(df: DataFrame) -> DataFrame:
-    """Cache a small table (one row per file or per request) that several
-    steps of a job read.  Inside a ``job`` call the cache is released when
-    the job returns; the DataFrame it returned then recomputes what it needs."""
-    df = df.persist()
-    if _scopes:
-        _scopes[-1].append(df)
-    return df
-
-
-def job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark a function of (spark, feed folder) that builds one result.
-
-    Caches made with ``cache_small`` during the call are released when it
-    returns, so a long-lived session running many jobs does not accumulate
-    cached plans."""
-    @functools.wraps(fn)
-    def run(*args, **kwargs):
-        _scopes.append([])
-        try:
-            return fn(*args, **kwargs)
-        finally:
-            for df in _scopes.pop():
-                df.unpersist()
-    return run
+def keep_small(df: DataFrame, name: str) -> DataFrame:
+    """Write a small table (one row per file or per request) that several steps
+    read, and read it back, so none of them repeats its work."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

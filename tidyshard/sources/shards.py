@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyshard.functions import csv
-from tidyshard.session import cache_small
+from tidyshard.session import keep_small
 
 ORDER_COLUMNS = ("order_id", "order_date", "region", "category",
                  "customer", "quantity", "unit_price", "currency")
@@ -111,27 +111,29 @@ class ShardText:
                  .groupBy("file_path").agg(F.max("line").alias("line_1")))
         spans = shard_lines.groupBy("file_path").agg(F.max("line_no").alias("max_line_no"))
         header = csv.strip_byte_order_mark(csv.strip_line_end(F.col("line_1")))
-        self.layouts = (spans.join(first, "file_path", "left")
+        layouts = (spans.join(first, "file_path", "left")
                         .select("file_path",
                                 base_name("file_path").alias("source_shard"),
                                 "max_line_no",
                                 header.alias("header"),
                                 *_header_layout(header)))
+        self._layouts_plan, self._layouts = layouts, None
         self._use_broadcast: bool | None = None
 
+    @property
+    def layouts(self) -> DataFrame:
+        """One row per file with lines, worked out once and kept as a table."""
+        if self._layouts is None:
+            self._layouts = keep_small(self._layouts_plan, "layouts")
+        return self._layouts
+
     def _small_enough(self) -> bool:
         """Whether the layout table is small enough to broadcast, decided
-        once by counting its rows (one per file).  The table is cached: it
-        has one row per file and every later step joins it."""
+        once by counting its rows (one per file)."""
         if self._use_broadcast is None:
-            self.layouts = cache_small(self.layouts)
             self._use_broadcast = self.layouts.count() <= self.broadcast_files
         return self._use_broadcast
 
-    def release(self) -> None:
-        """Drop the cached layout table."""
-        self.layouts.unpersist()
-
     def _partitions(self) -> int:
         """Tasks for the pass that parses lines.  The count is fixed, not
         left to adaptive coalescing, which would fold a small but
