@@ -39,7 +39,8 @@ def test_weights_without_l1_follow_the_gradient():
 def test_held_out_texts_and_odd_ones(spark):
     rng = random.Random(1)
     rows = [(i, made_up(rng, i % 5 == 0), int(i % 5 == 0), 0) for i in range(1500)]
-    model = learn_toxicity(spark.createDataFrame(rows + [(2000, None, 0, 0), (2001, "zork", None, 0)], SCHEMA))
+    docs = spark.createDataFrame(rows + [(2000, None, 0, 0), (2001, "zork", None, 0)], SCHEMA)
+    model = learn_toxicity(docs, docs)
     assert len(model.cells) < 300
     test = [(i, made_up(rng, i % 5 == 0), None, 0) for i in range(300)]
     test += [(300, None, 0, 0), (301, "", 0, 0), (302, "word1 " * 100_000 + "zork grumf", 0, 0), (303, "x", 0, 0), (303, "x", 0, 0), (None, "x", 0, 0)]
@@ -52,6 +53,6 @@ def test_held_out_texts_and_odd_ones(spark):
 
 def test_nothing_labelled(spark):
     none = spark.createDataFrame([], SCHEMA)
-    model = learn_toxicity(none)
+    model = learn_toxicity(none, none)
     assert score_toxicity(none, model).count() == 0
     assert [r.score for r in score_toxicity(spark.createDataFrame([(1, "a", None, 0)], SCHEMA), model).collect()] == [0.5]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyshard.llm.language import held_out
-from tidyshard.llm.tables import read_table, whole_text
+from tidyshard.llm.tables import picked, read_table, whole_text
 from tidyshard.llm.toxicity import logistic
 
 MOST_SAMPLED = 20_000  # texts of each kind that the classifier learns from
@@ -132,10 +132,11 @@ def learn_quality(good: np.ndarray, mixed: np.ndarray, steps: int = 600) -> Qual
 
 def learn_from_tables(docs: DataFrame, trusted: DataFrame, most: int = MOST_SAMPLED) -> QualityModel:
     """Learn from ``trusted`` good texts and from ``docs`` as unlabelled text; at
-    most ``most`` of each, chosen by a hash, are looked at."""
+    most ``most`` of each, chosen by a hash, are looked at.  Rows without an
+    identifier are not."""
     def sample(rows: DataFrame) -> np.ndarray:
-        some = rows.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(most)
-        found = sorted(r.traits for r in measured(some.repartition(8)).select("traits").toLocalIterator())
+        some = picked(rows.select("doc_id", "text"), rows.select("doc_id"), most)
+        found = sorted(r.traits for r in measured(some).select("traits").collect())
         return np.array(found)[np.random.default_rng(7).permutation(len(found))] if found else np.zeros((0, len(TRAITS)))
 
     good, mixed = sample(trusted), sample(docs)
@@ -160,5 +161,5 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from good labels of four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where(~held_out(5, 0) & (F.col("quality") == 1)).select("doc_id")
-    scores = score_quality(docs, learn_from_tables(docs.where(~held_out(5, 0)), docs.join(good, "doc_id", "left_semi")))
+    scores = score_quality(docs, learn_from_tables(docs.where(~held_out(5, 0)), picked(docs, good, MOST_SAMPLED)))
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -45,6 +45,14 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFra
     return dealt.join(answers, [key, "_slot"], "left").drop("_slot")
 
 
+def picked(docs: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """The rows of ``docs`` for at most ``most`` rows of ``ids`` (doc_id and any
+    labels, which are added), chosen by a hash.  The choice is made before texts are
+    read, and its size is bounded, so it is broadcast and no text is shuffled."""
+    some = ids.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), *ids.columns).limit(most)
+    return docs.join(F.broadcast(some), "doc_id", "left_semi" if ids.columns == ["doc_id"] else "inner")
+
+
 def keep_rows(docs: DataFrame, text_column: str,
               decide: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> DataFrame:
     """The rows of ``docs`` for which ``decide`` answers true, all columns kept.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.llm.decontaminate import words_of
 from tidyshard.llm.language import held_out
-from tidyshard.llm.tables import read_table, whole_text
+from tidyshard.llm.tables import picked, read_table, whole_text
 
 CELLS_LOG2 = 20
 MOST_LABELLED = 12_000  # labelled documents that the model learns from
@@ -78,11 +78,11 @@ def logistic(x):
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def learn_toxicity(labelled: DataFrame, most: int = MOST_LABELLED, rounds: int = 10) -> SparseWeights:
-    """Learn from ``labelled`` (doc_id, text, toxic): at most ``most`` rows chosen
-    by a hash.  Rows with a null label are left out."""
-    rows = (labelled.where("toxic is not null").select(F.xxhash64("doc_id", "text").alias("order"), whole_text().alias("text"), F.col("toxic").cast("int"))
-            .orderBy("order", "text", "toxic").limit(most))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, rounds: int = 10) -> SparseWeights:
+    """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic), of which at
+    most ``most`` are used.  Null ids and labels are left out."""
+    known = picked(docs.select("doc_id", "text"), labels.where("toxic is not null").select("doc_id", "toxic"), most)
+    rows = known.select(F.xxhash64("doc_id", "text").alias("order"), whole_text().alias("text"), F.col("toxic").cast("int"))
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [(order, features(text.as_py()), label) for batch in batches
@@ -123,5 +123,5 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out(3, 1)).select("doc_id", "toxic")
-    scores = score_toxicity(docs, learn_toxicity(docs.join(labels, "doc_id")))
+    scores = score_toxicity(docs, learn_toxicity(docs, labels))
     return scores.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
