@@ -55,12 +55,18 @@ def test_no_python_udf_and_partial_aggregation(spark, sf001):
     assert "partial_min" in groups_plan and "partial_count" in groups_plan
 
 
-def test_block_join_path_matches_broadcast_path(spark, sf0001):
-    ctx = LoadContext.read(spark, sf0001)
-    small = ShardText(ctx.feed.shard_lines)
-    spread = ShardText(ctx.feed.shard_lines, lines_per_block=64, broadcast_files=0)
-    a = sorted(map(tuple, load_files(small).orders.collect()), key=str)
-    b = sorted(map(tuple, load_files(spread).orders.collect()), key=str)
-    assert a == b
-    plan = spread.rows()._jdf.queryExecution().executedPlan().toString()
-    assert "ShuffledHashJoin" in plan
+def test_results_do_not_depend_on_the_join(spark, sf0001):
+    text = LoadContext.read(spark, sf0001).text
+    most = "spark.sql.autoBroadcastJoinThreshold"
+
+    def orders():
+        return sorted(map(tuple, load_files(text).orders.collect()), key=str)
+
+    with_broadcast = orders()
+    assert "BroadcastHashJoin" in text.rows()._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(most, "-1")
+    try:
+        assert "SortMergeJoin" in text.rows()._jdf.queryExecution().executedPlan().toString()
+        assert orders() == with_broadcast
+    finally:
+        spark.conf.unset(most)

@@ -48,15 +48,12 @@ def reject_reasons(typed: DataFrame, audit: DataFrame, census: DataFrame) -> Dat
 def quarantine(text: ShardText, files: DataFrame) -> DataFrame:
     """Every rejected row with its reasons and every malformed data line,
     with the raw line text."""
-    rejected = (cleaning.typed_orders(text.rows(files, with_text=True), keep=("text",))
-                .filter(~F.col("is_valid"))
-                .select("file_path", "source_shard", "line_no", "reasons", F.col("text").alias("line")))
-    lines = text.layout_lines(files)
-    malformed = (lines.filter(F.col("header_ok") & (F.col("line_no") > 1)
-                              & (F.col("text") != "") & (F.col("field_gap") != 0))
-                 .select("file_path", "source_shard", "line_no",
-                         F.array(F.lit("malformed")).alias("reasons"), F.col("text").alias("line")))
-    return rejected.unionByName(malformed)
+    malformed = F.col("malformed")
+    return (cleaning.typed_orders(text.rows(files, with_text=True), keep=("text", "malformed"))
+            .filter(malformed | ~F.col("is_valid"))
+            .select("file_path", "source_shard", "line_no",
+                    F.when(malformed, F.array(F.lit("malformed"))).otherwise(F.col("reasons")).alias("reasons"),
+                    F.col("text").alias("line")))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tidyshard.plans.requests import request_outcomes
 from tidyshard.plans.store import ORDERS_SCHEMA, Store, load_time
 from tidyshard.session import keep_small, new_work_path
 from tidyshard.sources.feed import Feed, read_feed
-from tidyshard.sources.shards import LINES_PER_BLOCK, ShardText
+from tidyshard.sources.shards import ShardText
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,14 @@ class LoadContext:
     outcomes: DataFrame
 
     @classmethod
-    def from_feed(cls, feed: Feed, lines_per_block: int = LINES_PER_BLOCK) -> "LoadContext":
-        text = ShardText(feed.shard_lines, lines_per_block)
+    def from_feed(cls, feed: Feed) -> "LoadContext":
+        text = ShardText(feed.shard_lines)
         outcomes = keep_small(request_outcomes(feed.shard_files, text, feed.load_requests), "outcomes")
         return cls(feed, text, outcomes)
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str, lines_per_block: int = LINES_PER_BLOCK) -> "LoadContext":
-        return cls.from_feed(read_feed(spark, source), lines_per_block)
+    def read(cls, spark: SparkSession, source: str) -> "LoadContext":
+        return cls.from_feed(read_feed(spark, source))
 
     def run_ids(self, after: int | None = None) -> list[int]:
         """Distinct run ids in increasing order, optionally only later runs.

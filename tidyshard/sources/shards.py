@@ -6,13 +6,11 @@ a byte-order mark, no header at all), blank and malformed lines, and line
 records stored twice.  This module turns the text into rows bound to the
 eight order columns by name.
 
-Plan shape.  Two light passes build one layout row per file (line 1, and the
-greatest line number, which reads no text).  The line text is then shuffled
-once; that shuffle also removes repeated line records.  With a layout table
-of checked size it is broadcast and lines hash on (file, line number);
-beyond that size lines hash on (file, block of line numbers) and meet one
-layout row per block in a shuffled hash join that moves only the small side.
-Either way a file holding a large share of all lines spreads over many tasks.
+Plan shape.  A light pass over the first lines builds one layout row per file.
+Lines meet their file's layout where they are read, in a plain join: Spark
+broadcasts the layouts while their size allows, and otherwise splits the lines of
+a file that holds a large share of them.  Only the eight order columns are then
+shuffled, hashed on (file, line number), to remove repeated line records.
 """
 
 from __future__ import annotations
@@ -29,8 +27,6 @@ ORDER_COLUMNS = ("order_id", "order_date", "region", "category",
                  "customer", "quantity", "unit_price", "currency")
 STANDARD_HEADER = ",".join(ORDER_COLUMNS)
 SHARD_GLOB = "orders_shard_*.csv"
-LINES_PER_BLOCK = 1 << 20
-BROADCAST_FILES = 200_000
 
 
 def base_name(path: str | Column) -> Column:
@@ -81,44 +77,34 @@ def _header_layout(header: Column) -> list[Column]:
     return cols
 
 
+def without_repeats(lines: DataFrame) -> DataFrame:
+    """Count line records stored twice once.  Hashing on (file, line number)
+    spreads every file over many tasks, and the distinct reuses that partitioning."""
+    return lines.repartition("file_path", "line_no").distinct()
+
+
 class ShardText:
     """The lines of every file with each file's header layout.
 
     ``layouts`` has one row per file that has lines: its header (line 1
     without carriage return and byte-order mark), the header's names and
     field count, the position of each order column, and whether it loads.
-    It comes from two light passes over the lines: line 1 of each file, and
-    the greatest line number of each file, which reads no line text.
-
-    The data rows come from one more pass that removes repeated line records
-    and attaches each line's layout.  When the number of files is at most
-    ``broadcast_files``, the layout table is broadcast.  Otherwise lines are
-    shuffled on (file, block of ``lines_per_block`` line numbers) and joined
-    with one layout row per block, so a file holding a large share of all
-    lines is spread over many tasks instead of one.
     """
 
-    def __init__(self, shard_lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK,
-                 broadcast_files: int = BROADCAST_FILES):
-        if lines_per_block < 1:
-            raise ValueError("lines_per_block must be positive")
-        self.lines_per_block = int(lines_per_block)
-        self.broadcast_files = int(broadcast_files)
+    def __init__(self, shard_lines: DataFrame):
         self._lines = shard_lines
         # Copies of a line record are equal in every column, so the greatest
         # line 1 of a file is its line 1.
         first = (shard_lines.filter(F.col("line_no") == 1)
                  .groupBy("file_path").agg(F.max("line").alias("line_1")))
-        spans = shard_lines.groupBy("file_path").agg(F.max("line_no").alias("max_line_no"))
         header = csv.strip_byte_order_mark(csv.strip_line_end(F.col("line_1")))
-        layouts = (spans.join(first, "file_path", "left")
-                        .select("file_path",
-                                base_name("file_path").alias("source_shard"),
-                                "max_line_no",
-                                header.alias("header"),
-                                *_header_layout(header)))
-        self._layouts_plan, self._layouts = layouts, None
-        self._use_broadcast: bool | None = None
+        self._layouts_plan = (shard_lines.select("file_path").distinct()
+                              .join(first, "file_path", "left")
+                              .select("file_path",
+                                      base_name("file_path").alias("source_shard"),
+                                      header.alias("header"),
+                                      *_header_layout(header)))
+        self._layouts: DataFrame | None = None
 
     @property
     def layouts(self) -> DataFrame:
@@ -127,54 +113,22 @@ class ShardText:
             self._layouts = keep_small(self._layouts_plan, "layouts")
         return self._layouts
 
-    def _small_enough(self) -> bool:
-        """Whether the layout table is small enough to broadcast, decided
-        once by counting its rows (one per file)."""
-        if self._use_broadcast is None:
-            self._use_broadcast = self.layouts.count() <= self.broadcast_files
-        return self._use_broadcast
-
-    def _partitions(self) -> int:
-        """Tasks for the pass that parses lines.  The count is fixed, not
-        left to adaptive coalescing, which would fold a small but
-        CPU-heavy parse into one task."""
-        spark = self._lines.sparkSession
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(configured, spark.sparkContext.defaultParallelism)
-
-    # -- lines joined with their file's layout ------------------------------------
     def layout_lines(self, files: DataFrame | None = None) -> DataFrame:
-        """Every unique line with its file's layout, parsed into raw fields.
+        """Every line record, repeated ones included, with its file's layout,
+        split into raw fields.
 
         ``files``, when given, is a table keyed by ``file_path``; only its
         files are kept and its other columns ride along on every line.
         """
-        layouts = self.layouts
+        layouts = self.layouts.drop("header", "names", "error")
         if files is not None:
-            layouts = layouts.join(files, "file_path")
+            # As a table of its own its size is known before the lines are read.
+            layouts = keep_small(layouts.join(files, "file_path"), "chosen")
         text = csv.strip_line_end(F.col("line"))
-        lines = self._lines.select("file_path", "line_no", "line")
-        n = self._partitions()
-        if self._small_enough():
-            small = F.broadcast(layouts)
-            # Hashing on (file, line number) spreads every file, and the
-            # distinct that drops repeated records reuses that partitioning.
-            joined = (lines.join(small.select("file_path"), "file_path", "left_semi")
-                      .repartition(n, "file_path", "line_no")
-                      .distinct()
-                      .join(small, "file_path"))
-        else:
-            block = F.expr(f"line_no div {self.lines_per_block}")
-            blocks = layouts.withColumn(
-                "block", F.explode(F.sequence(F.lit(0).cast("long"),
-                                              F.expr(f"max_line_no div {self.lines_per_block}"))))
-            joined = (lines.withColumn("block", block)
-                      .repartition(n, "file_path", "block")
-                      .distinct()
-                      .join(blocks.hint("shuffle_hash"), ["file_path", "block"])
-                      .drop("block"))
         fields = csv.split_fields(F.col("text"))
-        return (joined.select("*", text.alias("text"))
+        return (self._lines.select("file_path", "line_no", "line")
+                .join(layouts, "file_path")
+                .select("*", text.alias("text"))
                 .select("*", fields.alias("fields"), (F.size(fields) - F.col("n_fields")).alias("field_gap")))
 
     def rows(self, files: DataFrame | None = None, keep: tuple[str, ...] = (),
@@ -183,38 +137,42 @@ class ShardText:
 
         Blank lines and lines whose field count differs from the header's
         yield nothing.  Values are the raw text, spaces kept; an empty field
-        is null.  ``keep`` names extra columns of ``files`` to carry along;
-        ``with_text`` adds the line text as ``text``.
+        is null.  ``keep`` names extra columns of ``files`` to carry along.
+        ``with_text`` adds the line text as ``text``, and keeps lines with a
+        differing field count, marked as ``malformed``.
         """
-        lines = self.layout_lines(files)
         # The field-count test is a difference, not an equality between the
         # two join sides, so the optimizer keeps it out of the join keys.
-        data = lines.filter(F.col("header_ok") & (F.col("line_no") > 1)
-                            & (F.col("text") != "")
-                            & (F.col("field_gap") == 0))
-        extra = list(keep) + (["text"] if with_text else [])
-        # Two steps: pick each raw field once, then unquote it.  Each value
-        # expression then reads one column instead of repeating the lookup.
+        malformed = F.col("field_gap") != 0
+        data = (self.layout_lines(files)
+                .filter(F.col("header_ok") & (F.col("line_no") > 1) & (F.col("text") != "")))
+        extra = list(keep)
+        if with_text:
+            data = data.withColumn("malformed", malformed)
+            extra += ["text", "malformed"]
+        else:
+            data = data.filter(~malformed)
+        # Raw fields are picked before the shuffle and unquoted after it.
         raw = [F.when(F.col(f"pos_{c}") > 0, F.get(F.col("fields"), F.col(f"pos_{c}") - 1)).alias(c)
                for c in ORDER_COLUMNS]
         values = [F.nullif(csv.unquote(F.col(c)), F.lit("")).alias(c) for c in ORDER_COLUMNS]
-        return (data.select("file_path", "source_shard", "line_no", *raw, *extra)
+        return (without_repeats(data.select("file_path", "source_shard", "line_no", *raw, *extra))
                 .select("file_path", "source_shard", "line_no", *values, *extra))
 
     def census(self) -> DataFrame:
         """Per file: distinct lines, whether the header loads, rows read,
         blank and malformed lines (null when the header fails)."""
-        lines = self.layout_lines()
-        after_header = F.col("line_no") > 1
-        blank = after_header & (F.col("text") == "")
-        malformed = after_header & (F.col("text") != "") & (F.col("field_gap") != 0)
-        ok = F.first("header_ok")
+        data = F.col("line_no") > 1
+        blank = data & (F.col("text") == "")
+        malformed = data & (F.col("text") != "") & (F.col("field_gap") != 0)
+        lines = without_repeats(self.layout_lines().select(
+            "file_path", "line_no", "header_ok", blank.alias("blank"), malformed.alias("malformed")))
         counts = (lines.groupBy("file_path")
                   .agg(F.count(F.lit(1)).alias("lines"),
-                       ok.alias("header_ok"),
-                       F.count_if(after_header & ~blank & ~malformed).alias("rows_ok"),
-                       F.count_if(blank).alias("blank"),
-                       F.count_if(malformed).alias("malformed")))
+                       F.bool_and("header_ok").alias("header_ok"),
+                       F.count_if(data & ~F.col("blank") & ~F.col("malformed")).alias("rows_ok"),
+                       F.count_if("blank").alias("blank"),
+                       F.count_if("malformed").alias("malformed")))
         ok = F.col("header_ok")
         return counts.select(
             "file_path", "lines", ok,
