@@ -67,9 +67,9 @@ def _date_forms(date_text: Column, u: Column) -> Column:
     return F.when(date_text.isNotNull(), out.otherwise(F.lit("")))
 
 
-def mess_dates(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def mess_dates(rows: DataFrame, seed: int = DEFAULT_SEED, key: tuple[str, ...] = KEY) -> DataFrame:
     """Render each date as ISO, US, day-first or blank (weights 46/25/22/7)."""
-    return rows.withColumn("order_date", _date_forms(F.col("order_date"), draw(seed, "mess_dates")))
+    return rows.withColumn("order_date", _date_forms(F.col("order_date"), draw(seed, "mess_dates", key)))
 
 
 def _price_forms(p: Column, u: Column) -> Column:
@@ -79,15 +79,15 @@ def _price_forms(p: Column, u: Column) -> Column:
             .otherwise(F.translate(p, ".", ",")))
 
 
-def mess_prices(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def mess_prices(rows: DataFrame, seed: int = DEFAULT_SEED, key: tuple[str, ...] = KEY) -> DataFrame:
     """Render each price as plain, ``$``-prefixed, ``USD``-prefixed or with a
     decimal comma (weights 50/20/15/15)."""
-    return rows.withColumn("unit_price", _price_forms(F.col("unit_price"), draw(seed, "mess_prices")))
+    return rows.withColumn("unit_price", _price_forms(F.col("unit_price"), draw(seed, "mess_prices", key)))
 
 
-def _mangled(value: Column, seed: int, name: str) -> Column:
-    case = draw(seed, name + ":case")
-    pad = draw(seed, name + ":pad")
+def _mangled(value: Column, seed: int, name: str, key: tuple[str, ...] = KEY) -> Column:
+    case = draw(seed, name + ":case", key)
+    pad = draw(seed, name + ":pad", key)
     cased = (F.when(case < UPPER_WEIGHT, F.upper(value))
              .when(case < UPPER_WEIGHT + TITLE_WEIGHT, F.initcap(value))
              .otherwise(value))
@@ -101,26 +101,27 @@ def mess_text(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             .withColumn("category", _mangled(F.col("category"), seed, "mess_text:category")))
 
 
-def inject_defects(rows: DataFrame, rate: float = DEFECT_RATE, seed: int = DEFAULT_SEED) -> DataFrame:
+def inject_defects(rows: DataFrame, rate: float = DEFECT_RATE, seed: int = DEFAULT_SEED,
+                   key: tuple[str, str] = KEY) -> DataFrame:
     """Give a share ``rate`` of rows one of five equally likely defects and
-    record which one in ``defect``; ``orig_order_id`` keeps the input id."""
-    hit = draw(seed, "inject_defects")
-    kind = _pick(draw(seed, "inject_defects:kind"), DEFECTS)
-    which = draw(seed, "inject_defects:value")
+    record which one in ``defect``; ``orig_order_id`` keeps the id in ``key``."""
+    hit = draw(seed, "inject_defects", key)
+    kind = _pick(draw(seed, "inject_defects:kind", key), DEFECTS)
+    which = draw(seed, "inject_defects:value", key)
     defect = F.when(hit < rate, kind)
     return rows.select(
         "source_shard",
         F.when(defect == "missing_id", F.lit("")).otherwise(F.col("order_id")).alias("order_id"),
         "order_date",
-        F.when(defect == "case", _mangled(F.col("region"), seed, "inject_defects:region"))
+        F.when(defect == "case", _mangled(F.col("region"), seed, "inject_defects:region", key))
         .otherwise(F.col("region")).alias("region"),
-        F.when(defect == "case", _mangled(F.col("category"), seed, "inject_defects:category"))
+        F.when(defect == "case", _mangled(F.col("category"), seed, "inject_defects:category", key))
         .otherwise(F.col("category")).alias("category"),
         "customer",
         F.when(defect == "quantity", _pick(which, BAD_QUANTITIES)).otherwise(F.col("quantity")).alias("quantity"),
         F.when(defect == "price", _pick(which, BAD_PRICES)).otherwise(F.col("unit_price")).alias("unit_price"),
         F.when(defect == "currency", F.lit("")).otherwise(F.col("currency")).alias("currency"),
-        F.col("order_id").alias("orig_order_id"),
+        F.col(key[1]).alias("orig_order_id"),
         defect.alias("defect"))
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyshard.operators import defects
-from tidyshard.plans.replay import LoadContext, converged_orders
-from tidyshard.session import new_work_path
+from tidyshard.plans.operations import load_paths
+from tidyshard.plans.replay import LoadContext, converged_orders, new_store
+from tidyshard.session import keep_small, new_work_path
 from tidyshard.sources.export import write_shards
+from tidyshard.sources.shards import SHARD_GLOB
 
 
 def clean_text_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -51,3 +53,21 @@ def write_shards_job(spark: SparkSession, source: str) -> DataFrame:
     new folder; return the rows written per shard."""
     rows = defects.inject_defects(clean_text_rows(spark, source))
     return write_shards(rows, new_work_path(spark, "shards"))
+
+
+def regenerate(rows: DataFrame, folder: str, seed: int = defects.DEFAULT_SEED) -> DataFrame:
+    """Export clean text rows as dirty CSV shards in a new ``folder``: reused order
+    ids, mixed date and price forms, and defects.  Returns the rows per shard."""
+    key = ("source_shard", "orig_order_id")  # reused ids would repeat the draws
+    dirty = defects.mess_dates(defects.inject_duplicates(rows, seed=seed), seed, key)
+    dirty = defects.inject_defects(defects.mess_prices(dirty, seed, key), seed=seed, key=key)
+    return write_shards(keep_small(dirty, "dirty-rows"), folder)
+
+
+def regenerate_and_load(spark: SparkSession, source: str, workers: int = 3) -> DataFrame:
+    """Regenerate the converged orders as dirty shards, load every shard file of that
+    folder into an empty store, and return its audit."""
+    folder, store = new_work_path(spark, "shards"), new_store(spark)
+    regenerate(clean_text_rows(spark, source), folder)
+    load_paths(store, [f"{folder}/{SHARD_GLOB}"], [f"w{i + 1}" for i in range(workers)])
+    return store.audit()
