@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.llm.warc import open_folder
 
-BLOCKS = "bucket int, keys binary, sums binary"
+BLOCKS = "bucket int, n long, keys binary, sums binary"
 
 
 def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,14 +32,25 @@ def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(values[order], first) if len(keys) else values
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, compressed with the like bytes of all rows together."""
+    return pa.compress(np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, columns: int) -> np.ndarray:
+    planes = pa.decompress(data, n * columns * 8, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(columns * 8, n).T).view(np.int64)
+
+
 def deal(keys: np.ndarray, values: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
     """Blocks of sorted keys and their values, one for each bucket that has any;
     ``cuts`` are the first keys of all buckets but the first."""
     at = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
     full = [b for b in range(len(at) - 1) if at[b + 1] > at[b]]
     return pa.RecordBatch.from_arrays(
-        [pa.array(full, pa.int32()), pa.array([keys[at[b]:at[b + 1]].tobytes() for b in full], pa.binary()),
-         pa.array([values[at[b]:at[b + 1]].astype(np.int64).tobytes() for b in full], pa.binary())], ["bucket", "keys", "sums"])
+        [pa.array(full, pa.int32()), pa.array([at[b + 1] - at[b] for b in full], pa.int64()),
+         pa.array([_packed(np.diff(keys[at[b]:at[b + 1]], prepend=np.uint64(0))) for b in full], pa.binary()),
+         pa.array([_packed(values[at[b]:at[b + 1]].astype(np.int64)) for b in full], pa.binary())], ["bucket", "n", "keys", "sums"])
 
 
 def top_bits(bits: int) -> np.ndarray:
@@ -52,19 +63,27 @@ def gathered(blocks: DataFrame, buckets: int) -> DataFrame:
     return blocks.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
 
 
-def bucket_sums(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(bucket, keys, sums) from gathered blocks."""
-    now, keys, sums = None, [], []
+def bucket_rows(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(bucket, keys, values) from gathered blocks, block after block.  A block
+    without rows makes sure that its bucket comes."""
+    now, keys, values = None, [], []
     for batch in batches:
-        for bucket, some_keys, some_sums in zip(*(c.to_pylist() for c in batch.columns)):
-            if bucket != now and keys:
-                yield now, *add_up(np.concatenate(keys), np.concatenate(sums))
-                keys, sums = [], []
-            now = bucket
-            keys.append(np.frombuffer(some_keys, np.uint64))
-            sums.append(np.frombuffer(some_sums, np.int64).reshape(-1, columns))
+        for bucket, n, some_keys, some_values in zip(*(c.to_pylist() for c in batch.columns)):
+            if bucket != now:
+                if keys:
+                    yield now, np.concatenate(keys), np.concatenate(values)
+                now, keys, values = bucket, [np.zeros(0, np.uint64)], [np.zeros((0, columns), np.int64)]
+            if n:
+                keys.append(np.cumsum(_unpacked(some_keys, n, 1)[:, 0].view(np.uint64), dtype=np.uint64))
+                values.append(_unpacked(some_values, n, columns))
     if keys:
-        yield now, *add_up(np.concatenate(keys), np.concatenate(sums))
+        yield now, np.concatenate(keys), np.concatenate(values)
+
+
+def bucket_sums(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(bucket, distinct keys in order, sums) from gathered blocks."""
+    for bucket, keys, values in bucket_rows(batches, columns):
+        yield bucket, *add_up(keys, values)
 
 
 def write_arrays(folder: str, arrays: list[np.ndarray]) -> str:
@@ -101,6 +120,8 @@ class HashArrays:
         return np.cumsum([0] + [f[1] if f else 0 for f in self.files])
 
     def arrays(self, bucket: int) -> list[np.ndarray]:
+        if not self.files[bucket]:
+            return [np.zeros(0, kind) for kind in self.types]
         path, rows = self.files[bucket]
         out, at = [], 0
         for kind in self.types:
@@ -124,10 +145,21 @@ class HashArrays:
                     value[a + there] = column[at[there]]
         return rows, values
 
+    def at_rows(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Values of all columns at ascending row numbers, zero where these are -1.
+        For tables without keys, whose rows are those of a table with ``starts``."""
+        out, there = np.zeros((len(self.types), len(rows))), np.flatnonzero(rows >= 0)
+        cuts = np.searchsorted(rows[there], starts)
+        for bucket in np.flatnonzero(np.diff(cuts)).tolist():
+            some = there[cuts[bucket]:cuts[bucket + 1]]
+            for value, column in zip(out, self.arrays(bucket)):
+                value[some] = column[rows[some] - starts[bucket]]
+        return out
+
 
 def listed(rows: list, buckets: int, types: list[str]) -> HashArrays:
     """A table from rows with bucket, path and n."""
     files: list[tuple[str, int] | None] = [None] * buckets
     for row in rows:
-        files[row.bucket] = (row.path, row.n)
+        files[row.bucket] = (row.path, row.n) if row.n else None
     return HashArrays(files, types)
