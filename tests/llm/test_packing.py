@@ -83,5 +83,13 @@ def test_pieces_cover_every_document_once(tokenizer_path, spark):
     assert padding < 0.01 * total
 
 
+def test_text_without_sentence_ends_fills_sequences(tokenizer_path, spark):
+    rows = [(0, "word " * 99, 0, 0), (1, "word " * (1920 + 9 * 2048 - 1), 0, 0)]  # 28 tokens less than ten sequences
+    lengths = {}
+    for p in pack_documents(spark.createDataFrame(rows, SCHEMA).coalesce(1), tokenizer_path).collect():
+        lengths[p.sequence_id] = lengths.get(p.sequence_id, 0) + p.length
+    assert sum(0 if n & (n - 1) == 0 else 2048 - n for n in lengths.values()) == 28
+
+
 def test_no_rows(tokenizer_path, spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path).count() == 0
