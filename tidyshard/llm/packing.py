@@ -121,7 +121,7 @@ def _pack(rests: list[_Rest], ends_sentence: np.ndarray, size: int, final: bool,
     return pieces, left, first + sequence
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
     """Identifiers and texts of a few documents at a time."""
     doc_ids, texts, held = [], [], 0
     for batch in batches:
@@ -152,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> Da
         for word, i in tokens.vocabulary.items():
             ends_sentence[i] = word.removesuffix("</w>").rstrip("\"')")[-1:] in (".", "!", "?") and word.endswith("</w>")
         rests, held, sequence = [], 0, TaskContext.get().partitionId() << 40
-        for doc_ids, texts in _groups(batches):
+        for doc_ids, texts in text_groups(batches):
             for doc_id, ids in zip(doc_ids, tokens.encode(texts)):
                 ids = np.append(ids, np.uint32(END_ID))
                 rests.append(_Rest(doc_id, 0, ids, len(ids)))
