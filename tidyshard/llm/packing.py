@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyshard.llm.tables import read_table, whole_text
-from tidyshard.llm.tokens import WordTokens
+from tidyshard.llm.tokens import word_tokens
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -147,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048) -> Da
     schema = pa.schema([(name, pa.int64()) for name in PIECES.replace(" long", "").split(", ")])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         ends_sentence = np.zeros(len(tokens.ends_part), bool)
         for word, i in tokens.vocabulary.items():
             ends_sentence[i] = word.removesuffix("</w>").rstrip("\"')")[-1:] in (".", "!", "?") and word.endswith("</w>")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.llm.packing import text_groups
 from tidyshard.llm.tables import read_table, saved, shuffle_width, whole_text
-from tidyshard.llm.tokens import WordTokens
+from tidyshard.llm.tokens import word_tokens
 from tidyshard.llm.warc import open_folder
 from tidyshard.llm.wavelet_matrix import TokenFile, file_bytes
 from tidyshard.session import new_work_path
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     texts have.  Repeated rows are written again; other columns are ignored.  A repeated task
     attempt writes files of its own; the table returned names only those that counted."""
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, first = WordTokens(tokenizer_path), TaskContext.get().partitionId() << 32
+        tokens, first = word_tokens(tokenizer_path), TaskContext.get().partitionId() << 32
         doc_ids, parts, held, rows = [], [], 0, []
         for ids, texts in text_groups(batches):
             for doc_id, found in zip(ids, tokens.encode(texts)):

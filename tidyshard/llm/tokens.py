@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
+from operator import attrgetter
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TAIL = b".,!?;:%$&*#|"  # signs that end words; after letters or digits they are encoded apart
-TOGETHER = 500  # words encoded in one call
+
+# Byte-level vocabularies write every byte as a visible character: itself, or one from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SIGNS = dict(zip(sorted(set(range(256)).difference(_VISIBLE)), range(256, 512)))
+
+_token_id = attrgetter("id")
 
 
 def _lettered(word: bytes) -> bool:
@@ -24,7 +31,7 @@ class WordTokens:
     text are then the ids of its words in turn.  The memory is emptied when it
     holds ``most_words``."""
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 800_000):
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_part = np.zeros(max(self.vocabulary.values()) + 1, bool)
@@ -58,15 +65,17 @@ class WordTokens:
             if core != word and (core.isalnum() or _lettered(core)):
                 parts[word] = core, word[len(core):]
         single = words.difference(parts).union(itertools.chain.from_iterable(parts.values())).difference(self.index)
-        plain = [w for w in single if _lettered(w)]
-        for at in range(0, len(plain), TOGETHER):  # many words as one text; each ends with one marked token
-            some = plain[at:at + TOGETHER]
-            ids, _ = self._encode([b" ".join(some)])
-            stops = np.flatnonzero(self.ends_part[ids]) + 1
-            if len(stops) == len(some):
-                self._add(some, ids, np.diff(stops, prepend=0))
-            else:  # lower case parts some letters from their accents
-                self._add(some, *self._encode(some))
+        plain, found, stops = [], [], []
+        normalized, tokenized = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
+        for word in single:
+            if _lettered(word):
+                text = word.decode() if word.isascii() else normalized(word.decode("utf-8", "replace"))
+                if text.isalpha():  # lower case parts some letters from their accents
+                    sign = text if text.isascii() else text.encode().decode("latin-1").translate(_SIGNS)
+                    found.extend(map(_token_id, tokenized(sign)))  # one word needs no splitting
+                    plain.append(word)
+                    stops.append(len(found))
+        self._add(plain, np.array(found, np.uint32), np.diff(stops, prepend=0))
         others = [w for w in single if w not in self.index]
         self._add(others, *self._encode(others))
         places = np.fromiter(map(self.index.__getitem__, itertools.chain.from_iterable(parts.values())), np.int64, 2 * len(parts))
@@ -85,10 +94,17 @@ class WordTokens:
         words = list(itertools.chain.from_iterable(split))
         if len(self.index) > self.most_words:
             self._forget()
-        new = set(words).difference(self.index)
+        places = np.fromiter(map(self.index.get, words, itertools.repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0).tolist()
         if new:
-            self._learn(new)
-        places = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            self._learn({words[i] for i in new})
+            places[new] = [self.index[words[i]] for i in new]
         ids, sizes = self._gather(places)
         stops = np.append(0, np.cumsum(sizes))[np.cumsum([0] + [len(words) for words in split])]
         return [ids[a:b].astype(np.uint32) for a, b in itertools.pairwise(stops.tolist())]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """An encoder that the tasks of a worker process share, with the words it knows."""
+    return WordTokens(path)

@@ -43,8 +43,8 @@ def file_bytes(ids: np.ndarray, columns: dict[str, np.ndarray]) -> bytes:
     sections: list[bytes] = []
     directory: dict = {"tokens": len(ids), "planes": [], "columns": {}}
     for shift in reversed(range(max(1, (len(symbols) - 1).bit_length()))):
-        ones = (codes >> shift & 1).astype(bool)
-        codes = np.concatenate([codes[~ones], codes[ones]])
+        ones = (codes & codes.dtype.type(1 << shift)) != 0
+        codes = np.concatenate([codes[np.flatnonzero(~ones)], codes[np.flatnonzero(ones)]])  # faster than masks
         plane = np.packbits(ones, bitorder="little")
         sizes, before = [], [0]
         for at in range(0, len(plane), BLOCK_BITS // 8):
@@ -135,8 +135,8 @@ class TokenFile:
         for shift, plane in enumerate(reversed(self.planes)):
             ones, parted = plane.whole(), codes
             codes = np.empty_like(parted)
-            codes[~ones] = parted[:plane.zeros]
-            codes[ones] = parted[plane.zeros:] | 1 << shift
+            codes[np.flatnonzero(~ones)] = parted[:plane.zeros]
+            codes[np.flatnonzero(ones)] = parted[plane.zeros:] | 1 << shift
         return self.symbols[codes]
 
     def ids(self, places: np.ndarray) -> np.ndarray:
