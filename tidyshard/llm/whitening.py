@@ -24,6 +24,7 @@ from tidyshard.llm.vectors import as_vector, scaled, summed, usual_length
 
 SCALE, SHIFT = 64, 1_000_000
 LIMIT = 1 << 26  # of the integers
+BLOCK_VALUES = 1 << 18  # components in a block
 MOST_DEGREE = 16
 MOST_FILTERS = 60
 SPREAD = 1e8  # how much more one wanted direction may grow in a filter than another
@@ -35,6 +36,24 @@ def _matrix(column: pa.Array, length: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, length)
 
 
+def matrix_blocks(vectors: DataFrame, length: int) -> DataFrame:
+    """Integer vectors (a column of arrays) as blocks of 32-bit numbers, written to the
+    shared folder: every pass then reads plain memory, not lists."""
+    most = max(1, BLOCK_VALUES // max(1, length))
+
+    def blocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [_matrix(batch.column(0).slice(at, most), length).astype(np.int32).tobytes() for at in range(0, batch.num_rows, most)]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary())], ["block"])
+
+    return saved(vectors.mapInArrow(blocked, "block binary"), "distinct-vectors")
+
+
+def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
+    for block in batch.column(0):
+        yield np.frombuffer(block.as_buffer(), np.int32).reshape(-1, length).astype(np.int64)
+
+
 @dataclass
 class Centre:
     """The number of vectors and the sums of their integer components.  Differences from
@@ -54,23 +73,24 @@ class Centre:
         return pa.array(exact, mask=((self.n * self.centred(matrix)) ** 2).sum(axis=1) > 0.999 * 2.0 ** 63)
 
 
-def centre_of(vectors: DataFrame, length: int) -> Centre:
+def centre_of(blocks: DataFrame, length: int) -> Centre:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        total[0] += batch.num_rows
-        total[1:] += _matrix(batch.column(0), length).sum(axis=0)
+        for rows in _blocks(batch, length):
+            total[0] += len(rows)
+            total[1:] += rows.sum(axis=0)
 
-    total = summed(vectors, np.zeros(length + 1, np.int64), add)
+    total = summed(blocks, np.zeros(length + 1, np.int64), add)
     return Centre(int(total[0]), total[1:])
 
 
-def times_covariance(vectors: DataFrame, centre: Centre, block: np.ndarray) -> tuple[np.ndarray, float]:
+def times_covariance(blocks: DataFrame, centre: Centre, directions: np.ndarray) -> tuple[np.ndarray, float]:
     """The covariance matrix times a block of directions, and its trace, in one pass."""
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        rows = centre.centred(_matrix(batch.column(0), len(block)))
-        total[:, :-1] += rows.T @ (rows @ block)
-        total[:, -1] += np.einsum("ij,ij->j", rows, rows)
+        for rows in map(centre.centred, _blocks(batch, len(directions))):
+            total[:, :-1] += rows.T @ (rows @ directions)
+            total[:, -1] += np.einsum("ij,ij->j", rows, rows)
 
-    total = summed(vectors, np.zeros((len(block), block.shape[1] + 1)), add) / centre.n
+    total = summed(blocks, np.zeros((len(directions), directions.shape[1] + 1)), add) / centre.n
     return total[:, :-1], float(total[:, -1].sum())
 
 
@@ -82,7 +102,7 @@ class Components:
     total: float
 
 
-def leading_components(vectors: DataFrame, centre: Centre, most: int, seed: int = 7) -> Components:
+def leading_components(blocks: DataFrame, centre: Centre, most: int, seed: int = 7) -> Components:
     """The ``most`` directions of greatest variance.  Directions without variance are left out.
 
     The block has three times as many columns as are wanted, so the eigenvalues behind
@@ -92,7 +112,7 @@ def leading_components(vectors: DataFrame, centre: Centre, most: int, seed: int
     block = np.linalg.qr(np.random.default_rng(seed).normal(size=(length, width)))[0]
     best = math.inf
     for _ in range(MOST_FILTERS):
-        image, total = times_covariance(vectors, centre, block)
+        image, total = times_covariance(blocks, centre, block)
         values, turn = np.linalg.eigh((block.T @ image + image.T @ block) / 2)
         values, turn = values[::-1], turn[:, ::-1]
         block, image = block @ turn, image @ turn
@@ -104,11 +124,11 @@ def leading_components(vectors: DataFrame, centre: Centre, most: int, seed: int
             kept = np.flatnonzero(values[:wanted] > WITHOUT_VARIANCE * top)
             return Components(block[:, kept], values[kept], total)
         best = min(best, worst)
-        block = _filtered(vectors, centre, block, image, values, wanted)
+        block = _filtered(blocks, centre, block, image, values, wanted)
     raise ArithmeticError(f"components are not certified after {MOST_FILTERS} filters; the largest residual is {worst}")
 
 
-def _filtered(vectors: DataFrame, centre: Centre, block: np.ndarray, image: np.ndarray, values: np.ndarray, wanted: int) -> np.ndarray:
+def _filtered(blocks: DataFrame, centre: Centre, block: np.ndarray, image: np.ndarray, values: np.ndarray, wanted: int) -> np.ndarray:
     """The block, made orthogonal, after a Chebyshev polynomial of the covariance that
     stays within one from 0 to the block's smallest value.  ``image`` is the covariance
     times the block."""
@@ -117,7 +137,7 @@ def _filtered(vectors: DataFrame, centre: Centre, block: np.ndarray, image: np.n
     degree = int(np.clip(math.log(SPREAD) / max(growth[0] - growth[1], 1e-9), 1, MOST_DEGREE))
     before, now = block, image / half - block
     for _ in range(degree - 1):
-        before, now = now, 2 * (times_covariance(vectors, centre, now)[0] / half - now) - before
+        before, now = now, 2 * (times_covariance(blocks, centre, now)[0] / half - now) - before
     return np.linalg.qr(now / np.linalg.norm(now, axis=0))[0]
 
 
@@ -144,7 +164,7 @@ def whiten(table: DataFrame, most: int = 16) -> DataFrame:
                 [batch.column(0).take(pa.array(rows)), pa.ListArray.from_arrays(offsets, (matrix + SHIFT).ravel())], ["vec_id", "x"])
 
     numbers = table.select(F.col("vec_id").cast("long"), as_vector("embedding")).mapInArrow(numbered, "vec_id long, x array<long>")
-    fit = saved(numbers.select("x").distinct(), "distinct-vectors")
+    fit = matrix_blocks(numbers.select("x").distinct(), length)
     centre = centre_of(fit, length)
     none = Components(np.zeros((length, 0)), np.zeros(0), 1.0)
     found = leading_components(fit, centre, most) if centre.n else none
@@ -152,8 +172,9 @@ def whiten(table: DataFrame, most: int = 16) -> DataFrame:
     k = len(found.variances)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        rows = centre.centred(_matrix(batch.column(0), length)) @ scales
-        total += rows.T @ rows
+        for rows in map(centre.centred, _blocks(batch, length)):
+            white = rows @ scales
+            total += white.T @ white
 
     error = float(np.abs(summed(fit, np.zeros((k, k)), add) / centre.n - np.eye(k)).max()) if k else 0.0
 
