@@ -42,6 +42,14 @@ def audit_of(store):
                   for r in store.audit().collect())
 
 
+def assert_files_hold_the_stored_rows(spark, store):
+    """Any other reader of the Parquet files finds what the store itself gives."""
+    for path, own in ((store.orders_path, store.orders()), (store.audit_path, store.audit())):
+        plain = spark.read.parquet(path)
+        as_rows = lambda df: sorted(tuple(map(str, r)) for r in df.select(*own.columns[:-1]).collect())
+        assert as_rows(plain.withColumn("source_shard", F.col("source_shard").cast("string"))) == as_rows(own)
+
+
 @pytest.fixture()
 def store(spark):
     return Store(spark, new_work_path(spark, "test-store"))
@@ -63,6 +71,7 @@ def test_reload_replaces_and_emptied_shard(spark, store):
     apply_runs(store, ctx, F.col("run_id") == 3)
     assert orders_of(store) == [("orders_shard_b.csv", "B1", 1, "w2")]
     assert audit_of(store) == [("orders_shard_a.csv", "w1", 1, 0, 1, 0), ("orders_shard_b.csv", "w2", 1, 1, 0, 0)]
+    assert_files_hold_the_stored_rows(spark, store)
     # Run by run equals all runs at once.
     other = Store(spark, new_work_path(spark, "test-store"))
     replay(other, ctx)
@@ -96,9 +105,14 @@ def test_odd_shard_names_round_trip_and_clear(spark, store):
     ctx = ctx_for(spark, ODD_NAMES, reqs)
     replay(store, ctx)
     assert sorted(r.source_shard for r in store.orders().collect()) == ["007", "ORDERS.CSV", "a b+c's \"q\".csv"]
+    operations.clear_shards(store, spark.createDataFrame([("a b+c's \"q\".csv",), ("never-stored",)], "source_shard string"))
+    assert sorted(r.source_shard for r in store.orders().collect()) == ["007", "ORDERS.CSV"]
+    assert_files_hold_the_stored_rows(spark, store)
+    replay(store, ctx_for(spark, ODD_NAMES, [(9, 2, "x/a b+c's \"q\".csv", "w1")]))
     cleared = operations.clear_shards(store)
     assert sorted(r.source_shard for r in cleared.collect()) == ["007", "ORDERS.CSV", "a b+c's \"q\".csv"]
     assert store.orders().count() == 0 and store.audit().count() == 0
+    assert_files_hold_the_stored_rows(spark, store)
     operations.clear_shards(store, spark.createDataFrame([("007",), ("never-stored",)], "source_shard string"))
     assert store.orders().count() == 0
 
@@ -118,6 +132,7 @@ def test_full_refresh_discards_earlier_content(spark, store):
     assert report == {"orders_shard_a.csv": "d2/orders_shard_a.csv", "orders_shard_b.csv": "d1/orders_shard_b.csv"}
     assert [o[:2] for o in orders_of(store)] == [("orders_shard_a.csv", "A1"), ("orders_shard_a.csv", "A3"),
                                                   ("orders_shard_b.csv", "B1")]
+    assert_files_hold_the_stored_rows(spark, store)
 
 
 def test_resume_after_interruption(spark, store):

@@ -7,8 +7,9 @@ interrupted replay can resume.
 
 Replacement is by partition: a load of shard B overwrites B's partition with
 dynamic partition overwrite.  That never touches a partition it has no rows
-for, so a shard without rows is stored as one row of nulls, which readers of
-the store leave out; any number of shards is emptied in the same write.  A log,
+for, so a shard that is to have none gets its own partition overwritten by an
+empty table.  The files hold the stored rows and nothing else, whichever tool
+reads them.  A log,
 ``load_outcomes``, tells what became of every file that was to be loaded.  Tables are always read with their declared
 schema, so shard names come back exactly as written (never as numbers).
 """
@@ -16,14 +17,13 @@ schema, so shard names come back exactly as written (never as numbers).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyshard.session import keep_small
-
 ORDERS_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("order_date", T.DateType()),
@@ -64,8 +64,7 @@ OUTCOMES_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-# A column of each partitioned table that only the row of an empty shard leaves null.
-ORDERS_PRESENT, AUDIT_PRESENT = "order_id", "rows_in"
+EMPTIED_TOGETHER = 8  # shards whose partitions are emptied at the same time
 
 
 def load_time(at: dt.datetime | None = None) -> Column:
@@ -102,22 +101,22 @@ class Store:
         return f"{self.root}/load_outcomes"
 
     # -- reading ----------------------------------------------------------------
-    def read(self, path: str, schema: T.StructType, present: str | None = None) -> DataFrame:
-        """A table of the store, without the rows that stand for empty shards."""
+    def read(self, path: str, schema: T.StructType) -> DataFrame:
+        """A table of the store; without rows if it was never written."""
         try:
             df = self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], schema)
-        return _select(df.filter(F.col(present).isNotNull()) if present else df, schema)
+        return _select(df, schema)
 
     def orders(self) -> DataFrame:
         """Stored orders in declared column order and types."""
-        return self.read(self.orders_path, ORDERS_SCHEMA, ORDERS_PRESENT)
+        return self.read(self.orders_path, ORDERS_SCHEMA)
 
     def audit(self) -> DataFrame:
-        return self.read(self.audit_path, AUDIT_SCHEMA, AUDIT_PRESENT)
+        return self.read(self.audit_path, AUDIT_SCHEMA)
 
     def outcomes(self) -> DataFrame:
         """What became of each file to load: whether it was loaded, else why not.
@@ -147,16 +146,30 @@ class Store:
     def replace(self, rows: DataFrame, path: str, schema: T.StructType, emptied: DataFrame | None = None) -> None:
         """Replace the shards present in ``rows`` by those rows, and leave the
         shards named in ``emptied`` without any.  Other shards are untouched."""
-        rows = _select(rows, schema)
-        if emptied is not None:
-            rows = rows.unionByName(emptied.select(F.col(PARTITION).cast("string")).distinct(), allowMissingColumns=True)
         # Rebalancing by shard groups each shard's rows into few files while
         # adaptive execution splits a shard too large for one task.
-        (rows.hint("rebalance", PARTITION)
+        (_select(rows, schema).hint("rebalance", PARTITION)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION)
          .parquet(path))
+        if emptied is not None:
+            self.empty(emptied, path, schema)
+
+    def empty(self, names: DataFrame, path: str, schema: T.StructType) -> None:
+        """Leave the shards in ``names`` (source_shard) without rows in one table.
+        Names that are not stored are ignored."""
+        partition = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != PARTITION]))
+
+        def overwrite(name: str) -> None:
+            folder = f"{path}/{partition(PARTITION, name)}"
+            if self._exists(folder):
+                nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+        with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
+            for done in [pool.submit(overwrite, r[0]) for r in names.select(F.col(PARTITION).cast("string")).distinct().collect()]:
+                done.result()
 
     def replace_orders(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         self.replace(rows, self.orders_path, ORDERS_SCHEMA, emptied)
@@ -169,10 +182,8 @@ class Store:
         """Remove the orders and audit rows of the shards in ``names``
         (source_shard).  Names that are not stored are ignored; clearing twice
         equals clearing once."""
-        for path, schema, held in ((self.orders_path, ORDERS_SCHEMA, self.orders()),
-                                   (self.audit_path, AUDIT_SCHEMA, self.audit())):
-            there = keep_small(names.select(PARTITION).distinct().join(held.select(PARTITION).distinct(), PARTITION), "cleared")
-            self.replace(self.spark.createDataFrame([], schema), path, schema, there)
+        self.empty(names, self.orders_path, ORDERS_SCHEMA)
+        self.empty(names, self.audit_path, AUDIT_SCHEMA)
 
     def record_outcomes(self, outcomes: DataFrame) -> None:
         """Append what became of files to the log."""
