@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyshard.operators import defects
 from tidyshard.plans.operations import load_paths
 from tidyshard.plans.replay import LoadContext, converged_orders, new_store
-from tidyshard.session import keep_small, new_work_path
+from tidyshard.session import new_work_path
 from tidyshard.sources.export import write_shards
 from tidyshard.sources.shards import SHARD_GLOB
 
@@ -61,7 +61,7 @@ def regenerate(rows: DataFrame, folder: str, seed: int = defects.DEFAULT_SEED) -
     key = ("source_shard", "orig_order_id")  # reused ids would repeat the draws
     dirty = defects.mess_dates(defects.inject_duplicates(rows, seed=seed), seed, key)
     dirty = defects.inject_defects(defects.mess_prices(dirty, seed, key), seed=seed, key=key)
-    return write_shards(keep_small(dirty, "dirty-rows"), folder)
+    return write_shards(dirty, folder)
 
 
 def regenerate_and_load(spark: SparkSession, source: str, workers: int = 3) -> DataFrame:
