@@ -6,7 +6,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feeds import make_feed
-from tidyshard.plans import reconciliation
+from tidyshard.operators.cleaning import typed_orders
+from tidyshard.plans import diagnostics, reconciliation
 from tidyshard.plans.replay import LoadContext, converged_orders
 from tidyshard.plans.reports import monthly_trend
 from tidyshard.sources.shards import STANDARD_HEADER
@@ -70,3 +71,18 @@ def test_unstored_and_stored_orders_make_up_all(spark, odd):
     every = {r.id for r in listed.select(F.trim("order_id").alias("id")).distinct().collect() if r.id}
     assert not unstored & stored
     assert every - stored == unstored
+
+
+def test_absurd_prices_do_not_stop_the_restatements(spark):
+    head, january, huge = STANDARD_HEADER + "\n", dt.date(2026, 1, 1), "9" * 40
+    ctx = LoadContext.from_feed(make_feed(spark, {
+        "d1/a.csv": head + order("A1", "2026-01-05", price="0.10"), "d1/b.csv": head + order("B1", "2026-01-05", price=huge),
+        "d2/b.csv": head + order("B1", "2026-01-05", price="0.20")}, [(1, 1, "d1/a.csv", "w1"), (2, 2, "d1/b.csv", "w1"), (3, 3, "d2/b.csv", "w1")]))
+    got = sorted(tuple(r) for r in reconciliation.revenue_restatements(ctx).collect())
+    assert got == [(1, january, 0, 1, 0.0, 0.1, False), (2, january, 1, 2, 0.1, 1e40, False), (3, january, 2, 2, 1e40, 0.3, True)]
+
+
+def test_dropped_revenue_is_the_sum_of_the_other_copies(spark):
+    text = STANDARD_HEADER + "\n" + order("A1", "2026-01-05", price="123456789012.50") + order("A1", "2026-01-06", price="0.10") + order("A2", "2026-01-06")
+    ctx = LoadContext.from_feed(make_feed(spark, {"d1/a.csv": text}))
+    assert [tuple(r) for r in diagnostics.duplicate_copies(typed_orders(ctx.text.rows())).collect()] == [("d1/a.csv", "A1", 2, 2, 123456789012.5, 0.1)]

@@ -3,8 +3,9 @@ and on the small copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
+from tidyshard.operators.cleaning import typed_orders
+from tidyshard.plans import diagnostics, history, reports
 from tidyshard.plans import reference_sql as R
-from tidyshard.plans import reports
 from tidyshard.plans.replay import LoadContext, converged, converged_orders
 from tidyshard.plans.requests import failed_requests
 from tidyshard.sources.shards import header_check
@@ -73,3 +74,12 @@ def test_order_reports(case, name, sql):
 def test_audit_reports(case, name, sql):
     ctx, con = case
     assert_same(getattr(reports, name)(converged(ctx).audit), con, sql)
+
+
+def test_reports_on_rejects_copies_and_reloads(case):
+    ctx, con = case
+    listed = ctx.feed.shard_files.select("file_path").distinct()
+    assert_same(diagnostics.reject_reasons(ctx.text, listed), con, R.REJECT_REASONS_BY_FILE_SQL)
+    assert_same(diagnostics.duplicate_copies(typed_orders(ctx.text.rows(listed))), con, R.DUPLICATE_COPIES_REPORT_SQL)
+    assert_same(history.reload_changes(ctx), con, R.RELOAD_CHANGES_SQL)
+    assert_same(reports.frequent_customers(converged_orders(ctx)), con, R.FREQUENT_CUSTOMERS_SQL)

@@ -14,7 +14,7 @@ from tidyshard.operators import cleaning
 from tidyshard.operators.dedup import TIE_BREAK, dedup_first_per_shard, order_key
 from tidyshard.operators.loading import load_files
 from tidyshard.plans.store import load_time
-from tidyshard.session import new_work_path
+from tidyshard.session import keep_small, new_work_path
 from tidyshard.sources.feed import read_feed
 from tidyshard.sources.shards import ShardText, header_check, header_layout_census
 
@@ -29,20 +29,20 @@ def listed_files(shard_files: DataFrame) -> DataFrame:
     return shard_files.select("file_path").distinct()
 
 
-def reject_reasons(typed: DataFrame, audit: DataFrame, census: DataFrame) -> DataFrame:
+def reject_reasons(text: ShardText, files: DataFrame) -> DataFrame:
     """Rows per (file, reason): each failed rule, duplicates dropped and
-    malformed lines; only counts above zero."""
-    rules = (typed.select("file_path", "source_shard", F.explode("reasons").alias("reason"))
-             .groupBy("file_path", "source_shard", "reason")
-             .agg(F.count(F.lit(1)).alias("rows")))
-    dupes = audit.select("file_path", "source_shard", F.lit("duplicate").alias("reason"),
-                         F.col("rows_dupe").alias("rows"))
-    malformed = (census.join(audit.select("file_path", "source_shard"), "file_path")
-                 .select("file_path", "source_shard", F.lit("malformed").alias("reason"),
-                         F.col("malformed").alias("rows")))
-    return (rules.unionByName(dupes).unionByName(malformed)
-            .filter(F.col("rows") > 0)
-            .withColumn("rows", F.col("rows").cast("long")))
+    malformed lines; only counts above zero.  The lines are read once: counts
+    per order id are summed per file."""
+    malformed = F.col("malformed")
+    typed = cleaning.typed_orders(text.rows(files, with_malformed=True), keep=("malformed",))
+    failed = lambda rule: F.count_if(~malformed & F.array_contains("reasons", rule)).alias(rule)
+    orders = (typed.groupBy("file_path", "source_shard", F.when(F.col("is_valid") & ~malformed, F.col("order_id")).alias("order_id"))
+              .agg(F.count(F.lit(1)).alias("copies"), F.count_if(malformed).alias("malformed"), *map(failed, cleaning.RULES)))
+    counted = ["malformed", *cleaning.RULES]
+    dropped = F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), F.col("copies") - 1)), F.lit(0))
+    sums = orders.groupBy("file_path", "source_shard").agg(dropped.alias("duplicate"), *(F.sum(c).alias(c) for c in counted))
+    each = F.array(*(F.struct(F.lit(c).alias("reason"), F.col(c).cast("long").alias("rows")) for c in ["duplicate", *counted]))
+    return sums.select("file_path", "source_shard", F.inline(each)).filter("rows > 0")
 
 
 def quarantine(text: ShardText, files: DataFrame) -> DataFrame:
@@ -68,17 +68,18 @@ def duplicate_copies(typed: DataFrame) -> DataFrame:
     """Per (file, order id) with at least two valid copies: the copies, their
     distinct dates, the kept copy's revenue and the revenue dropped."""
     kept = order_key(["order_date", *TIE_BREAK], payload=["line_no", "revenue"])
-    stats = (typed.filter("is_valid")
-             .groupBy("file_path", "order_id")
+    key = ["file_path", "order_id"]
+    valid = keep_small(typed.filter("is_valid").select(*key, "line_no", "revenue", "order_date", *TIE_BREAK), "valid-rows")
+    stats = (valid.groupBy(*key)
              .agg(F.count(F.lit(1)).alias("copies"),
                   F.count_distinct("order_date").alias("dates"),
-                  F.min(kept).alias("kept"),
-                  F.sum("revenue").alias("total"))
-             .filter(F.col("copies") >= 2))
-    # The dropped copies carry the group's total less the kept copy's revenue.
-    return stats.select("file_path", "order_id", "copies", "dates",
-                        F.col("kept.revenue").alias("kept_revenue"),
-                        (F.col("total") - F.col("kept.revenue")).alias("dropped_revenue"))
+                  F.min(kept).alias("kept"))
+             .filter(F.col("copies") >= 2)
+             .select(*key, "copies", "dates", F.col("kept.line_no").alias("kept_line"), F.col("kept.revenue").alias("kept_revenue")))
+    # The dropped copies are summed by themselves: taking the kept one from a total loses small amounts.
+    others = F.sum(F.when(F.col("line_no") != F.col("kept_line"), F.col("revenue")))
+    return (valid.select(*key, "line_no", "revenue").join(stats, key)
+            .groupBy(*key, "copies", "dates", "kept_revenue").agg(others.alias("dropped_revenue")))
 
 
 def date_format_mix(rows: DataFrame) -> DataFrame:
@@ -204,9 +205,7 @@ def stamp_provenance_job(spark: SparkSession, source: str, loaded_by: str = "w1"
 
 def reject_reasons_by_file_job(spark: SparkSession, source: str) -> DataFrame:
     feed, text = _text(spark, source)
-    files = listed_files(feed.shard_files)
-    typed = cleaning.typed_orders(text.rows(files))
-    return reject_reasons(typed, load_files(text, files).audit, text.census())
+    return reject_reasons(text, listed_files(feed.shard_files))
 
 
 def quarantine_rejects_job(spark: SparkSession, source: str) -> DataFrame:

@@ -12,6 +12,8 @@ from tidyshard.operators.loading import load_files
 from tidyshard.plans.replay import LoadContext, last_successes
 from tidyshard.session import keep_small
 
+HUGE = 1e20  # amounts from here on are summed as doubles
+
 
 def unstored_orders(ctx: LoadContext) -> DataFrame:
     """Every order id that a listed file holds but the store lacks after all runs.
@@ -49,22 +51,27 @@ def revenue_restatements(ctx: LoadContext) -> DataFrame:
     ok = ctx.outcomes.filter("ok")
     replaced = F.lag("file_path").over(Window.partitionBy("source_shard").orderBy("run_id"))
     loads = ok.select("run_id", "file_path", replaced.alias("replaced"))
-    # Decimals add and subtract without rounding noise.
+    # Decimals add and subtract without rounding noise; amounts that they cannot hold are summed as doubles.
+    fits = F.abs("revenue") < HUGE
     months = keep_small(load_files(ctx.text, ok.select("file_path").distinct()).orders
                         .groupBy("file_path", F.trunc("order_date", "month").alias("month"))
-                        .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("revenue").cast("decimal(38,6)")).alias("revenue")), "months")
+                        .agg(F.count(F.lit(1)).alias("orders"),
+                             F.coalesce(F.sum(F.when(fits, F.col("revenue")).try_cast("decimal(38,6)")), F.lit(0)).alias("revenue"),
+                             F.count_if(~fits).alias("huge"),
+                             F.coalesce(F.sum(F.when(~fits, F.col("revenue"))), F.lit(0.0)).alias("huge_revenue")), "months")
     added = loads.select("run_id", "file_path", F.lit(1).alias("sign"))
     removed = loads.select("run_id", F.col("replaced").alias("file_path"), F.lit(-1).alias("sign"))
+    sums = ["orders", "revenue", "huge", "huge_revenue"]
+    signed = lambda c: F.sum(F.when(F.col("sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c)
     steps = (added.unionByName(removed).join(months, "file_path").groupBy("run_id", "month")
-             .agg(F.sum(F.col("orders") * F.col("sign")).alias("more_orders"),
-                  F.sum(F.when(F.col("sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))).alias("more_revenue"),
-                  F.bool_or(F.col("sign") < 0).alias("restated")))
-    so_far = Window.partitionBy("month").orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
-    after = steps.select("*", F.sum("more_orders").over(so_far).alias("orders_after"), F.sum("more_revenue").over(so_far).alias("total"))
-    return after.select(
-        "run_id", "month", (F.col("orders_after") - F.col("more_orders")).alias("orders_before"), "orders_after",
-        round_money(F.col("total") - F.col("more_revenue")).cast("double").alias("revenue_before"),
-        round_money("total").cast("double").alias("revenue_after"), "restated")
+             .agg(*map(signed, sums), F.bool_or(F.col("sign") < 0).alias("restated")))
+    by_run = Window.partitionBy("month").orderBy("run_id")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, 0)
+    after = steps.select("run_id", "month", "restated", *(F.sum(c).over(so_far).alias(c) for c in sums))
+    total = F.when(F.col("huge") > 0, F.col("revenue").cast("double") + F.col("huge_revenue")).otherwise(round_money("revenue").cast("double"))
+    states = after.select("run_id", "month", "restated", F.col("orders").alias("orders_after"), total.alias("revenue_after"))
+    return states.select("run_id", "month", F.lag("orders_after", 1, 0).over(by_run).alias("orders_before"), "orders_after",
+                         F.lag("revenue_after", 1, 0.0).over(by_run).alias("revenue_before"), "revenue_after", "restated")
 
 
 def reject_trend(ctx: LoadContext) -> DataFrame:

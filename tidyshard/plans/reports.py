@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.functions.values import ascii_lower, percent_kept, round_money
 from tidyshard.plans.replay import LoadContext, converged, converged_orders, replayed_store
+from tidyshard.session import keep_small
 
 
 def _counts(*extra):
@@ -177,10 +178,10 @@ def frequent_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers (as stored, null and empty included) holding at least
     ``share`` of all order rows.  Counts are exact: a grouped count reduces
     every task's rows to one per customer before the shuffle, and the total
-    is a single number."""
-    total = orders.count()
-    return (orders.groupBy("customer").agg(F.count(F.lit(1)).alias("orders"))
-            .filter(F.col("orders") >= F.lit(share * total)))
+    is the sum of these counts."""
+    counts = keep_small(orders.groupBy("customer").agg(F.count(F.lit(1)).alias("orders")), "customers")
+    total = counts.agg(F.sum("orders")).first()[0] or 0
+    return counts.filter(F.col("orders") >= F.lit(share * total))
 
 
 # -- jobs over a feed folder ------------------------------------------------------

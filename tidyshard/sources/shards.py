@@ -132,14 +132,14 @@ class ShardText:
                 .select("*", fields.alias("fields"), (F.size(fields) - F.col("n_fields")).alias("field_gap")))
 
     def rows(self, files: DataFrame | None = None, keep: tuple[str, ...] = (),
-             with_text: bool = False) -> DataFrame:
+             with_text: bool = False, with_malformed: bool = False) -> DataFrame:
         """Data rows of files whose header names all eight order columns once.
 
         Blank lines and lines whose field count differs from the header's
         yield nothing.  Values are the raw text, spaces kept; an empty field
         is null.  ``keep`` names extra columns of ``files`` to carry along.
-        ``with_text`` adds the line text as ``text``, and keeps lines with a
-        differing field count, marked as ``malformed``.
+        ``with_malformed`` keeps lines with a differing field count, marked as
+        ``malformed``; ``with_text`` does so too and adds the line text as ``text``.
         """
         # The field-count test is a difference, not an equality between the
         # two join sides, so the optimizer keeps it out of the join keys.
@@ -147,9 +147,9 @@ class ShardText:
         data = (self.layout_lines(files)
                 .filter(F.col("header_ok") & (F.col("line_no") > 1) & (F.col("text") != "")))
         extra = list(keep)
-        if with_text:
+        if with_text or with_malformed:
             data = data.withColumn("malformed", malformed)
-            extra += ["text", "malformed"]
+            extra += ["text", "malformed"] if with_text else ["malformed"]
         else:
             data = data.filter(~malformed)
         # Raw fields are picked before the shuffle and unquoted after it.
