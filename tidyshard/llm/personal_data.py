@@ -31,30 +31,56 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CARD = r"[0-9][0-9\x20-]*+"
 LOOSE_GAP = r"(?<![0-9])[\x20-]|[\x20-](?![0-9])"  # cannot part the digits of a number
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
 
-# Prefixes that issuers of access keys put before them.
-ISSUERS = ("AKIA", "ASIA", "AIza", "ghp", "gho", "glpat", "xoxb", "xoxp", "eyJ")
-SECRET_WORDS = r"(?i)(?:pass(?:word|wd|phrase)?|secret|token|key|credentials?|auth)[^A-Za-z0-9]{1,8}$"
+# What issuers of access keys put before them; some keys go on with signs.
+ISSUERS = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-")
+SECRET_NAMES = "pass(?:word|wd|phrase)?|secret|token|key|credentials?|auth"
+SECRET_WORDS = rf"(?i)(?:{SECRET_NAMES})[^A-Za-z0-9]{{1,8}}$"
+# A possible secret is a key with an issuer's sign, a short value that a secret's name is
+# set to, or a long run of letters and digits.  The last two need a digit.
+CANDIDATE = "|".join([
+    r"(?<![A-Za-z0-9])(?:gh[op]_|glpat-|xox[bp]-)[A-Za-z0-9_-]{10,}+",
+    rf"(?<=(?i:{SECRET_NAMES})[\"']{{0,1}}\x20{{0,1}}[:=]\x20{{0,1}}[\"']{{0,1}})(?<![A-Za-z0-9])(?=[^\s0-9\"'<>,;()]{{0,15}}[0-9])[A-Za-z0-9!@#$%^&*_-]{{6,15}}+(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"])
 PLAIN_WORDS = r"(?i)(?:sha-?[0-9]*|md5|commit|checksum|hash|uuid|isbn|https?:[^ ]*)[^A-Za-z0-9]{0,8}$"
 
+BLOCK = 256  # numbers that are added up together
 SPAN = "struct<start: int, stop: int, value: string, before: string>"
 ABSTAIN = 0
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sums of an array of numbers up to each of them.
+
+    Numbers are added up in blocks, and then the sums of the blocks: a state that grew
+    with every number would be copied for each of them."""
+    def add(sums: Column, number: Column) -> Column:
+        return F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + number))
+
+    none = F.array().cast("array<int>")
+    blocks = F.transform(F.sequence(F.lit(0), F.size(numbers) - 1, F.lit(BLOCK)), lambda at: F.aggregate(
+        F.sequence(at, F.least(at + BLOCK, F.size(numbers)) - 1), none, lambda sums, i: add(sums, numbers[i])))
+    return named(blocks, lambda b: named(F.aggregate(b, F.array(F.lit(0)), lambda sums, block: add(sums, F.element_at(block, -1))),
+                                         lambda before: F.flatten(F.transform(b, lambda block, i: F.transform(block, lambda x: x + before[i])))))
+
+
 def spans(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their places in characters, and the text
     between each and the one before it."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    size = lambda piece: F.length(piece["gap"]) + F.coalesce(F.length(piece["value"]), F.lit(0))
 
-    def add(sum_: Column, piece: Column) -> Column:
-        start = sum_["at"] + F.length(piece["gap"])
-        stop = start + F.length(piece["value"])
-        found = F.struct(start.alias("start"), stop.alias("stop"), piece["value"].alias("value"), F.right(piece["gap"], F.lit(24)).alias("before"))
-        return F.struct(stop.alias("at"), F.when(piece["value"].isNull(), sum_["all"]).otherwise(F.concat(sum_["all"], F.array(found))).alias("all"))
+    def span(piece: Column, stop: Column) -> Column:
+        return F.struct((stop - F.length(piece["value"])).alias("start"), stop.alias("stop"), piece["value"].alias("value"),
+                        F.right(piece["gap"], F.lit(24)).alias("before"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("all")), add, lambda s: s["all"])
+    return named(pieces, lambda p: named(named(F.transform(p, size), running_totals), lambda stops: F.filter(
+        F.transform(p, lambda piece, i: span(piece, stops[i])), lambda s: s["value"].isNotNull())))
 
 
 def placed(kind: int) -> Callable[[Column], Column]:
@@ -91,13 +117,13 @@ def base_spans(text: Column) -> Column:
 def votes(span: Column) -> Column:
     """What each labeler says of a possible secret: 1 for, -1 against, 0 nothing."""
     value, before = span["value"], span["before"]
-    variety = F.size(F.array_distinct(F.split(value, "")))
+    variety, long = F.size(F.array_distinct(F.split(value, ""))), F.length(value) >= 16
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(ABSTAIN)
     return F.array(
-        vote(value.rlike("^(?:[0-9a-f]+|[0-9A-Z]+)$"), value.rlike("^(?:[A-Za-z]+[0-9]{1,4}|[0-9]{1,4}[A-Za-z]+)$")),
+        vote(long & value.rlike("^(?:[0-9a-f]+|[0-9A-Z]+)$"), long & value.rlike("^(?:[A-Za-z]+[0-9]{1,4}|[0-9]{1,4}[A-Za-z]+)$")),
         vote(value.rlike(f"^(?:{'|'.join(ISSUERS)})"), F.lit(False)),
         vote(before.rlike(SECRET_WORDS), before.rlike(PLAIN_WORDS)),
-        vote(variety >= 9, variety <= 5))
+        vote(long & (variety >= 9), long & (variety <= 5)))
 
 
 def span_features(span: Column) -> Column:
