@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidyshard.llm import decontaminate
@@ -40,8 +41,8 @@ def test_suffixes_sort_as_lists():
         assert suffix_order(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
-@pytest.mark.parametrize("shard_words", [1 << 20, 50])
-def test_hits_equal_brute_force(spark, monkeypatch, shard_words):
+@pytest.mark.parametrize("shard_words, block_bytes", [(1 << 20, 1 << 20), (50, 6)])
+def test_hits_equal_brute_force(spark, monkeypatch, shard_words, block_bytes):
     rng = random.Random(6)
     vocabulary = ["a", "b", "c", "dé", "É", "x9"]
     benchmark = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.choice([3, 5, 6, 8])))) for i in range(12)]
@@ -54,8 +55,10 @@ def test_hits_equal_brute_force(spark, monkeypatch, shard_words):
         docs.append((i, "-".join(parts), None, 1))
     docs += [(80, None, "", 0), (81, docs[3][1], "", 0), (81, docs[3][1], "", 0), (None, "a b", "", 0)]
     monkeypatch.setattr(decontaminate, "SHARD_WORDS", shard_words)
-    windows = decontaminate.benchmark_windows(spark.createDataFrame(benchmark, "item_id long, text string"), 5)
-    got = list(decontaminate.find_passages((text for _, text, *_ in docs), windows))
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+    blocks = decontaminate.benchmark_blocks(spark.createDataFrame(benchmark, "item_id long, text string"), 5)
+    assert len(blocks) == 1 if block_bytes > 6 else len(blocks) > 3
+    got = decontaminate.find_in_blocks(pa.array([text for _, text, *_ in docs]), blocks)
     assert [x[:3] for x in got] == [brute_force(text, benchmark, 5) for _, text, *_ in docs]
     assert all(sum(s["stop"] - s["start"] for s in spans) == hit for _, hit, _, spans in got)
 
@@ -74,3 +77,13 @@ def test_empty_tables(spark):
     none, docs = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([(1, "a", "", 1)], SCHEMA)
     assert [r.n_hit for r in benchmark_passages(docs, none).collect()] == [0]
     assert benchmark_passages(docs.limit(0), none).count() == 0
+
+
+def test_a_benchmark_in_many_blocks_gives_the_same_answer(spark, monkeypatch):
+    benchmark = spark.createDataFrame([(i, f"item {i} says something of its own") for i in range(40)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so item {i} says something of its own and item {i + 1} says something of its own", "", 0) for i in range(0, 60, 3)], SCHEMA)
+    answers = []
+    for size in (1 << 20, 30):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
+        answers.append((sorted(benchmark_passages(docs, benchmark, 7).collect()), sorted(drop_contaminated(docs, benchmark, 7).collect())))
+    assert answers[0] == answers[1] and 0 < len(answers[0][1]) < 20

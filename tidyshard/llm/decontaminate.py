@@ -1,13 +1,16 @@
 """Benchmark passages in training documents, found with FM-indexes.
 
-Benchmark items are cut into windows of consecutive words.  Documents are taken
-in shards of bounded size; each shard gets an FM-index, in which all windows are
-searched at once.  The places found are merged into spans to remove.
+Benchmark items are cut into windows of consecutive words, which are written to the
+shared folder in blocks of bounded size.  Documents are taken in shards of bounded
+size; each shard gets an FM-index, in which all windows of a block are searched at
+once.  The places found in all blocks are merged into spans to remove.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +21,11 @@ from pyspark.sql import functions as F
 
 from tidyshard.llm.fm_index import FMIndex
 from tidyshard.llm.tables import keep_rows, read_table, whole_text
+from tidyshard.llm.warc import open_folder
+from tidyshard.session import new_work_path
 
 SHARD_WORDS = 1 << 19
-MOST_BENCHMARK_BYTES = 64 << 20
+BLOCK_BYTES = 4 << 20  # of benchmark text whose windows are held at a time
 FOUND = ("doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, stop: long>>")
 
 # ASCII characters other than letters and digits part words.
@@ -39,18 +44,39 @@ class Windows:
     longest: int
 
 
-def benchmark_windows(benchmark: DataFrame, size: int) -> Windows:
-    """The windows of all items.  The benchmark travels to every task, so its size
-    is checked; search a larger one in parts."""
-    n_bytes = benchmark.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-    if n_bytes > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {n_bytes} bytes of text; search it in parts of {MOST_BENCHMARK_BYTES}")
+def benchmark_blocks(benchmark: DataFrame, size: int) -> list[str]:
+    """Write the windows of all items in blocks, and return the files (at least one)."""
+    folder, paths = new_work_path(benchmark.sparkSession, "benchmark"), []
+    files, inner = open_folder(folder)
+    files.create_dir(inner, recursive=True)
     found: dict[tuple[bytes, ...], dict[str, None]] = {}
+
+    def write() -> None:
+        with files.open_output_stream(f"{inner}/{len(paths)}.windows", compression=None) as out:
+            out.write(pickle.dumps(Windows(list(found), [list(x) for x in found.values()], max(map(len, found), default=0))))
+        paths.append(f"{folder}/{len(paths)}.windows")
+        found.clear()
+
+    held = 0
     for item, text in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator():
         words = words_of(text)
         for at in range(max(1, len(words) - size + 1) if words else 0):
             found.setdefault(tuple(words[at:at + size]), {})[item] = None
-    return Windows(list(found), [list(x) for x in found.values()], max(map(len, found), default=0))
+            held += len(words[at])
+            if held >= BLOCK_BYTES:
+                write()
+                held = 0
+    if found or not paths:
+        write()
+    return paths
+
+
+@functools.lru_cache(maxsize=1)
+def read_block(path: str) -> Windows:
+    folder, name = path.rsplit("/", 1)
+    files, inner = open_folder(folder)
+    with files.open_input_file(f"{inner}/{name}") as file:
+        return pickle.loads(file.read())
 
 
 def _search(texts: list[list[bytes]], windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +141,39 @@ def find_passages(texts: Iterator[str | None], windows: Windows) -> Iterator[tup
                 cover[place] = max(cover.get(place, 0), place + int(lengths[window]))
                 items.update(windows.items[window])
             if last:
-                spans: list[dict] = []
-                for start in sorted(cover):
-                    if spans and start <= spans[-1]["stop"]:
-                        spans[-1]["stop"] = max(spans[-1]["stop"], cover[start])
-                    else:
-                        spans.append({"start": start, "stop": cover[start]})
-                yield at + len(part), sum(s["stop"] - s["start"] for s in spans), sorted(items), spans
+                spans = merged(sorted(cover.items()))
+                yield at + len(part), covered(spans), sorted(items), spans
                 cover, items = {}, set()
 
 
+def merged(ranges: list[tuple[int, int]]) -> list[dict]:
+    """Ascending ranges as spans that neither overlap nor touch."""
+    spans: list[dict] = []
+    for start, stop in ranges:
+        if spans and start <= spans[-1]["stop"]:
+            spans[-1]["stop"] = max(spans[-1]["stop"], stop)
+        else:
+            spans.append({"start": start, "stop": stop})
+    return spans
+
+
+def covered(spans: list[dict]) -> int:
+    return sum(s["stop"] - s["start"] for s in spans)
+
+
+def find_in_blocks(texts: pa.Array, blocks: list[str]) -> list[tuple[int, int, list[str], list[dict]]]:
+    """What ``find_passages`` gives for the windows of all blocks together; one block is held at a time."""
+    found: list = []
+    for path in blocks:
+        more = list(find_passages((t.as_py() for t in texts), read_block(path)))
+        for i, (n_words, _, items, spans) in enumerate(more if found else []):
+            if items:
+                spans = merged(sorted((s["start"], s["stop"]) for s in [*spans, *found[i][3]]))
+                found[i] = n_words, covered(spans), sorted({*items, *found[i][2]}), spans
+        found = found or more
+    return found
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """One row per document: words, words inside benchmark windows, the items
     these come from, and the spans of words to remove.
@@ -133,14 +182,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     window; items without words are ignored.  Null texts have no words; a null
     item_id counts as an empty one; repeated rows get the same answer; other
     columns are ignored."""
-    sent = docs.sparkSession.sparkContext.broadcast(benchmark_windows(benchmark, window))
+    blocks = benchmark_blocks(benchmark, window)
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                columns = zip(*find_passages((t.as_py() for t in batch.column(1)), sent.value))
+                columns = zip(*find_in_blocks(batch.column(1), blocks))
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(found, FOUND)
@@ -148,11 +197,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window."""
-    sent = docs.sparkSession.sparkContext.broadcast(benchmark_windows(benchmark, window))
+    blocks = benchmark_blocks(benchmark, window)
 
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([hit == 0 for _, hit, _, _ in find_passages((t.as_py() for t in texts), sent.value)], pa.bool_())
+            yield pa.array([hit == 0 for _, hit, _, _ in find_in_blocks(texts, blocks)], pa.bool_())
 
     return keep_rows(docs, "text", clean)
 
