@@ -59,6 +59,24 @@ def test_components_equal_brute_force(spark):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, found.values()))
 
 
+def test_full_cell_is_shared_among_tasks(spark):
+    rng = random.Random(9)
+    words = [w for w in range(1 << 16) if w.bit_count() == 8]  # one cell: all quarters have 8 bits set
+    prints = set()
+    while len(prints) < 400:
+        p = sum(rng.choice(words) << 16 * i for i in range(4))
+        low = next(b for b in range(16) if p >> b & 1)
+        free = next(b for b in range(16) if not p >> b & 1)
+        prints |= {p, p ^ 1 << low ^ 1 << free, p ^ 1 << low} if rng.random() < 0.3 else {p}
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    rows = spark.createDataFrame([(signed(p),) for p in prints], "print long")
+    links = fingerprint_links(rows, 2, tile_rows=16)
+    got = {r.node: r.component for r in components(links).collect()}
+    expected = reachable(prints, 2)
+    pairs = {(got.get(signed(p), signed(p)), expected[p]) for p in prints}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) < len(prints)
+
+
 def test_documents(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(400)]

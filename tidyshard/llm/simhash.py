@@ -1,11 +1,11 @@
 """Near-duplicate documents by SimHash, compared exactly in tiles.
 
 A fingerprint has 64 bits; a bit is set if it is set in over half the hashes of
-the text's word shingles.  Distinct fingerprints are sorted into tiles by the
-number of set bits in each of their four 16-bit quarters.  Two fingerprints that
-differ in r bits have counts that differ by r in sum at most, so a tile meets
-only tiles within that distance, and every such pair of tiles is compared
-exactly with exclusive-or and bit counts.
+the text's word shingles.  Distinct fingerprints are sorted into cells by the
+number of set bits in each of their four 16-bit quarters, and cells into tiles.
+Two fingerprints that differ in r bits have counts that differ by r in sum at
+most, so a tile meets only tiles of cells within that distance, and every such
+pair of tiles is compared exactly with exclusive-or and bit counts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,20 +77,34 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
                 yield int(keys[a]), batch.slice(a, b - a)
 
 
-def _deal_tiles(radius: int):
-    """Cut the fingerprints of each cell into tiles, and send each to its own
-    cell and to those that it has to be compared with."""
+def _place(cell, own, guests):
+    """The key under which tile ``own`` of a cell meets tiles number ``guests`` of
+    its own cell and of those around it."""
+    return cell << 44 | own << 22 | guests
+
+
+def _deal_tiles(radius: int, tiles: Broadcast):
+    """Send each tile to all places where it has to be compared.  ``tiles`` holds
+    the number of tiles of every cell."""
     steps, base = _steps(radius), SIDE ** np.arange(QUARTERS)
 
+    def around(cell: int, steps: np.ndarray) -> np.ndarray:
+        there = cell // base % SIDE + steps
+        return there[((there >= 0) & (there < SIDE)).all(axis=1)] @ base
+
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, rows in _groups(batches):
-            there = cell // base % SIDE + steps
-            there = there[((there >= 0) & (there < SIDE)).all(axis=1)] @ base
-            homes = np.concatenate([[cell], there]).astype(np.int32)
-            for at in range(0, rows.num_rows, TILE_ROWS):
-                tile = rows.column(1).slice(at, TILE_ROWS).to_numpy().tobytes()
+        counts = tiles.value
+        for key, rows in _groups(batches):
+            cell, number = key >> 22, key & (1 << 22) - 1
+            most = max(int(counts[cell]), int(counts[around(cell, -steps)].max(initial=0)))
+            homes = [_place(cell, number, np.arange(most)), _place(cell, np.arange(number), number)]
+            homes += [_place(int(home), np.arange(counts[home]), number) for home in around(cell, steps)]
+            places = np.concatenate(homes).astype(np.int64)
+            tile = rows.column(1).to_numpy().tobytes()
+            for at in range(0, len(places), 64):
+                some = places[at:at + 64]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(homes), pa.array(homes != cell), pa.array([tile] * len(homes), pa.binary())],
+                    [pa.array(some), pa.array(np.arange(at, at + len(some)) >= most), pa.array([tile] * len(some), pa.binary())],
                     ["home", "visits", "tile"])
 
     return dealt
@@ -112,7 +127,7 @@ def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _compare(radius: int):
-    """Links between the fingerprints of a cell and those that visit it: for
+    """Links between the fingerprints of a tile and those that visit it: for
     each comparison a spanning forest, not all pairs."""
     def close(labels: np.ndarray, rows: np.ndarray, rows_at: int, others: np.ndarray, others_at: int) -> np.ndarray:
         for i in range(0, len(rows), STRIPE):
@@ -134,11 +149,11 @@ def _compare(radius: int):
             nonlocal own, labels
             if not own:
                 return
-            if labels is None:  # the cell is complete: compare it with itself first
+            if labels is None:  # the tile is complete: compare it with itself first, in one of its places
                 own = [np.concatenate(own)]
                 alone = np.arange(len(own[0]))
                 labels = alone.copy()
-                for at in range(0, len(alone), STRIPE):
+                for at in range(0, len(alone) if home >> 22 & (1 << 22) - 1 == home & (1 << 22) - 1 else 0, STRIPE):
                     labels = close(labels, own[0][at:at + STRIPE], at, own[0][at:], at)
                 yield from links(own[0], labels, alone)
             if waiting:
@@ -166,14 +181,26 @@ def _compare(radius: int):
     return compared
 
 
-def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
+def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links that connect all distinct fingerprints (long column ``print``) at
-    ``radius`` or fewer differing bits, as (node, other)."""
+    ``radius`` or fewer differing bits, as (node, other).
+
+    A cell of many fingerprints is cut into tiles of about ``tile_rows``.  Each place of
+    comparison gets one tile and at most one of its own cell and of each cell around it,
+    so no task's work grows with the fullest cell."""
     cell = sum((F.bit_count(F.shiftrightunsigned("print", 16 * i).bitwiseAND(F.lit(0xFFFF))) * F.lit(SIDE ** i)
                 for i in range(QUARTERS)), F.lit(0)).cast("int")
-    tiles = (prints.select(cell.alias("cell"), "print").repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(_deal_tiles(radius), "home int, visits boolean, tile binary"))
-    return (tiles.repartition("home").sortWithinPartitions("home", "visits")
+    placed = prints.select(cell.alias("cell"), "print")
+    counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))  # SIDE ** QUARTERS rows at most
+    found = counts.toArrow()
+    tiles = np.zeros(SIDE ** QUARTERS, np.int64)
+    tiles[found.column("cell").to_numpy()] = found.column("tiles").to_numpy()
+    sent = prints.sparkSession.sparkContext.broadcast(tiles)
+    tile = F.shiftleft(F.col("cell").cast("long"), 22) + F.pmod(F.xxhash64("print"), F.col("tiles"))
+    return (placed.join(F.broadcast(counts), "cell").select(tile.alias("tile"), "print")
+            .repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(_deal_tiles(radius, sent), "home long, visits boolean, tile binary")
+            .repartition("home").sortWithinPartitions("home", "visits")
             .mapInArrow(_compare(radius), "node long, other long"))
 
 
