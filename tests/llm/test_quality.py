@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tidyshard.llm.quality import TRAITS, estimate_prior, learn_from_tables, score_quality, traits
+from tidyshard.llm.quality import BINS, TRAITS, count_reached, estimate_prior, learn_from_tables, learn_quality, measured, score_quality, traits
 
 SCHEMA = "doc_id long, text string, traits int, score int"
 
@@ -27,7 +27,7 @@ def test_prior_is_near_the_true_share(share):
     rng = np.random.default_rng(0)
     good, n = rng.normal(2, 1, 8000), 8000
     mixed = np.where(rng.random(n) < share, rng.normal(2, 1, n), rng.normal(-2, 1, n))
-    assert abs(estimate_prior(good, mixed) - share) < 0.05
+    assert abs(estimate_prior(good, lambda cuts: (mixed[:, None] >= cuts).sum(axis=0), n) - share) < 0.05
 
 
 def test_held_out_texts_without_any_bad_label(spark):
@@ -44,6 +44,22 @@ def test_held_out_texts_without_any_bad_label(spark):
     assert np.mean([(scores[i] >= 0.3) == (i % 2 > 0) for i in range(300)]) > 0.97
 
 
+def test_every_unlabelled_text_counts(spark):
+    rng = random.Random(6)
+    web = spark.createDataFrame([(i, made_up(rng, i % 2 > 0), 0, 0) for i in range(600)], SCHEMA)
+    good = spark.createDataFrame([(i, made_up(rng, True), 0, 0) for i in range(300)], SCHEMA)
+    rows = measured(web)
+    model = learn_quality(rows, measured(good), most=100)  # weights from a sixth of the texts, edges from all
+    found = np.array([r.traits for r in rows.collect()])
+    for edges, column in zip(model.edges, found.T):
+        ranks = [np.searchsorted(np.sort(column), e, side=side) / len(column) for e, side in ((edges, "left"), (edges, "right"))]
+        levels = np.arange(1, BINS) / BINS
+        assert (ranks[0] <= levels + 0.01).all() and (ranks[1] >= levels - 0.01).all()
+    margins = model.margin(model.bins(found))
+    cuts = np.unique(np.quantile(margins, [0, 0.3, 0.9]))
+    assert count_reached(rows, model, cuts).tolist() == [(margins >= c).sum() for c in cuts]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = learn_from_tables(none, none)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyshard.llm.language import held_out
-from tidyshard.llm.tables import picked, read_table, whole_text
+from tidyshard.llm.tables import hashed_share, picked, read_table, saved, whole_text
 from tidyshard.llm.toxicity import logistic
 
-MOST_SAMPLED = 20_000  # texts of each kind that the classifier learns from
+MOST_SAMPLED = 20_000  # good texts, and unlabelled ones, about, that weights are fitted to
 BINS = 24
 THRESHOLD = 0.3
 
@@ -88,36 +88,46 @@ def _descend(model: QualityModel, groups: list[np.ndarray], slopes, steps: int,
         model.bias -= change[-1]
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of good texts in a mixture, from scores of good and mixed texts
-    that were not learned from.
+def estimate_prior(good: np.ndarray, reached: Callable[[np.ndarray], np.ndarray], mixed: int) -> float:
+    """The share of good texts among ``mixed`` unlabelled ones, from scores of texts
+    that were not learned from; ``reached`` tells how many unlabelled texts score at
+    least as high as each of some ascending scores.
 
     Above any score, the mixture's share divided by that of good texts is at least
     the prior, and equal to it where no bad text scores so high.  The score taken
     gives the least ratio after an allowance for chance."""
     cuts = np.unique(np.quantile(good, np.linspace(0, 0.95, 96)))
-    share = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts, side="left") / len(scores)
-    of_good, of_mixed = share(good), share(mixed)
-    chance = math.sqrt(math.log(40) / 2) * (len(good) ** -0.5 + len(mixed) ** -0.5)
+    of_good = 1 - np.searchsorted(np.sort(good), cuts, side="left") / len(good)
+    of_mixed = reached(cuts) / mixed
+    chance = math.sqrt(math.log(40) / 2) * (len(good) ** -0.5 + mixed ** -0.5)
     best = np.argmin((of_mixed + chance) / of_good)
     return float(np.clip(of_mixed[best] / of_good[best], 0.01, 0.99))
 
 
-def learn_quality(good: np.ndarray, mixed: np.ndarray, steps: int = 600) -> QualityModel:
-    """Fit to traits of trusted good texts and of unlabelled ones."""
-    edges = np.quantile(np.concatenate([good, mixed]), np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
-    blank = lambda: QualityModel(edges, np.zeros(len(TRAITS) * BINS), 0.0, 0.5)
-    model = blank()
-    if not len(good) or not len(mixed):
-        return model
-    g, u = model.bins(good), model.bins(mixed)
-    if min(len(g), len(u)) > 1:  # tell good texts from mixed ones on one half, compare scores on the other
-        _descend(model, [g[::2], u[::2]], lambda a, b: (-logistic(-a) / len(a), logistic(b) / len(b)), steps // 2)
-        prior = estimate_prior(model.margin(g[1::2]), model.margin(u[1::2]))
-    else:
-        prior = 0.5
-    model = blank()
-    model.prior = prior
+def _margins(model: QualityModel, column: pa.Array) -> np.ndarray:
+    """Margins of texts whose traits a column lists."""
+    return model.margin(model.bins(column.flatten().to_numpy().reshape(-1, len(TRAITS))))
+
+
+def count_reached(rows: DataFrame, model: QualityModel, cuts: np.ndarray) -> np.ndarray:
+    """How many texts of ``rows`` (traits) have a margin of at least each of ``cuts``,
+    from one histogram for each task."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(cuts) + 1, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                found += np.bincount(np.searchsorted(cuts, _margins(model, batch.column(0)), side="right"), minlength=len(found))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["passed", "n"])
+
+    sums = np.zeros(len(cuts) + 1, np.int64)
+    for row in rows.select("traits").mapInArrow(counted, "passed int, n long").groupBy("passed").agg(F.sum("n").alias("n")).collect():
+        sums[row.passed] = row.n
+    return sums[::-1].cumsum()[::-1][1:]
+
+
+def _fit_risk(model: QualityModel, g: np.ndarray, u: np.ndarray, steps: int) -> None:
+    """Minimise the non-negative risk over bins of good and unlabelled texts."""
+    prior = model.prior
 
     def risk(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         as_bad = np.logaddexp(0, b).mean() - prior * np.logaddexp(0, a).mean()
@@ -127,20 +137,66 @@ def learn_quality(good: np.ndarray, mixed: np.ndarray, steps: int = 600) -> Qual
         return good_as_bad - prior * logistic(-a) / len(a), mixed_as_bad
 
     _descend(model, [g, u], risk, steps)
+
+
+def _sample(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Traits and half of a bounded number of rows, in an order that does not depend on tasks."""
+    found = sorted((r.traits, r.half) for r in rows.select("traits", "half").collect())
+    order = np.random.default_rng(7).permutation(len(found))
+    return np.array([t for t, _ in found]).reshape(-1, len(TRAITS))[order], np.array([h for _, h in found], np.int64)[order]
+
+
+def learn_quality(mixed: DataFrame, trusted: DataFrame, most: int = MOST_SAMPLED, steps: int = 600) -> QualityModel:
+    """Learn from the measured traits (doc_id, traits) of unlabelled texts and of
+    trusted good ones, of which there may be only a bounded number.
+
+    The bins' edges are quantiles of all unlabelled texts.  The prior comes from the
+    scores of all of them: texts fall into two halves, and a first classifier fitted
+    to each half scores the other.  Weights are fitted to all trusted texts and to a
+    random sample of about ``most`` unlabelled ones."""
+    halved = lambda rows: rows.withColumn("half", F.pmod(F.xxhash64("traits", "doc_id"), F.lit(2)).cast("int"))
+    mixed, levels = halved(mixed), [i / BINS for i in range(1, BINS)]
+    first, *edges = mixed.agg(F.count("*"), *[F.percentile_approx(F.col("traits")[i], levels, 10_000) for i in range(len(TRAITS))]).first()
+    blank = lambda prior: QualityModel(np.array(edges) if first else np.zeros((len(TRAITS), BINS - 1)), np.zeros(len(TRAITS) * BINS), 0.0, prior)
+    good, good_half = _sample(halved(trusted))
+    if not first or not len(good):
+        return blank(0.5)
+    some, some_half = _sample(mixed.where(hashed_share("doc_id", "traits") < most / first))
+    model = blank(0.5)
+    g, u = model.bins(good), model.bins(some)
+    priors = []
+    for half in (0, 1):
+        learned, unlabelled, judged = g[good_half == half], u[some_half == half], g[good_half != half]
+        others = mixed.where(F.col("half") != half)
+        n = others.count()
+        if len(learned) and len(unlabelled) and len(judged) and n:
+            teller = blank(0.5)
+            _descend(teller, [learned, unlabelled], lambda a, b: (-logistic(-a) / len(a), logistic(b) / len(b)), steps // 2)
+            priors.append(estimate_prior(teller.margin(judged), lambda cuts: count_reached(others, teller, cuts), n))
+    if priors:
+        model.prior = float(np.mean(priors))
+    if len(u):
+        _fit_risk(model, g, u, steps)
     return model
 
 
 def learn_from_tables(docs: DataFrame, trusted: DataFrame, most: int = MOST_SAMPLED) -> QualityModel:
-    """Learn from ``trusted`` good texts and from ``docs`` as unlabelled text; at
-    most ``most`` of each, chosen by a hash, are looked at.  Rows without an
-    identifier are not."""
-    def sample(rows: DataFrame) -> np.ndarray:
-        some = picked(rows.select("doc_id", "text"), rows.select("doc_id"), most)
-        found = sorted(r.traits for r in measured(some).select("traits").collect())
-        return np.array(found)[np.random.default_rng(7).permutation(len(found))] if found else np.zeros((0, len(TRAITS)))
+    """Learn from ``trusted`` good texts, of which at most ``most`` are looked at, and
+    from all of ``docs`` as unlabelled text.  Null texts count as empty; trusted rows
+    without an identifier are left out.  Without texts of both kinds, every text
+    scores one half."""
+    good = picked(trusted.select("doc_id", "text"), trusted.select("doc_id"), most)
+    return learn_quality(saved(measured(docs), "traits"), measured(good), most)
 
-    good, mixed = sample(trusted), sample(docs)
-    return learn_quality(good, mixed) if len(good) + len(mixed) else QualityModel(np.zeros((len(TRAITS), BINS - 1)), np.zeros(len(TRAITS) * BINS), 0.0, 0.5)
+
+def score_traits(rows: DataFrame, model: QualityModel) -> DataFrame:
+    """doc_id and score of documents whose traits were measured."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logistic(_margins(model, batch.column(1))))], ["doc_id", "score"])
+
+    return rows.select("doc_id", "traits").mapInArrow(scored, "doc_id long, score double")
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -148,18 +204,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Null texts count as empty and are scored by their traits like any other.
     Repeated rows get the same score; other columns are ignored."""
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                rows = np.array([traits(t.as_py()) for t in batch.column(1)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logistic(model.margin(model.bins(rows))))], ["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(scored, "doc_id long, score double")
+    return score_traits(measured(docs), model)
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, learned from good labels of four fifths of them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    """Quality of every document, learned from good labels of four fifths of them.
+    Texts are read once; learning and scoring use their traits."""
+    rows = saved(measured(read_table(spark, folder, "documents")), "traits")
     good = read_table(spark, folder, "labels").where(~held_out(5, 0) & (F.col("quality") == 1)).select("doc_id")
-    scores = score_quality(docs, learn_from_tables(docs.where(~held_out(5, 0)), picked(docs, good, MOST_SAMPLED)))
-    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    model = learn_quality(rows.where(~held_out(5, 0)), picked(rows, good, MOST_SAMPLED))
+    return score_traits(rows, model).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -45,6 +45,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFra
     return dealt.join(answers, [key, "_slot"], "left").drop("_slot")
 
 
+def hashed_share(*columns: str) -> Column:
+    """A number from 0 up to but not including 1 that depends on the columns alone,
+    spread evenly over rows.  Rows below p are a random sample of the share p, which
+    no task has to sort or gather."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) * F.lit(2.0 ** -53)
+
+
 def picked(docs: DataFrame, ids: DataFrame, most: int) -> DataFrame:
     """The rows of ``docs`` for at most ``most`` rows of ``ids`` (doc_id and any
     labels, which are added), chosen by a hash.  The choice is made before texts are
