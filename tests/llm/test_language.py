@@ -57,6 +57,16 @@ def test_odd_texts(spark, model):
     assert left.columns == docs.columns and sorted((r.doc_id or 0 for r in left.collect())) == [0, 4, 4]
 
 
+def test_whole_texts_are_learned_from(spark):
+    rng = random.Random(3)
+    # Both languages begin alike, and only the ends of the texts tell them apart.
+    rows = [(i, "x" * 2000 + " " + sentence(rng, lang, 300), lang, 0) for i in range(40) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(7, "repeated", "bb", 0)] * 500
+    found = learn_languages(spark.createDataFrame(rows, SCHEMA))
+    test = spark.createDataFrame([(i, sentence(rng, ("aa", "bb")[i % 2], 20), None, 0) for i in range(60)], SCHEMA)
+    assert np.mean([r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in identify_languages(test, found).collect()]) > 0.95
+
+
 def test_nothing_to_learn_from_or_to_read(spark, model):
     docs = spark.createDataFrame([(1, "abc", None, 0)], SCHEMA)
     none = learn_languages(docs)

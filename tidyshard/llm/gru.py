@@ -116,13 +116,17 @@ class ByteTagger:
         parts = (down[:, :n], down[::-1, n:])
         return loss, [(self.top, top)] + [(d.weights, d.learn(order, states, kept, part)) for (d, order, states, kept), part in zip(runs, parts)]
 
-    def train(self, windows: np.ndarray, classes: np.ndarray, steps: int = 500, rows: int = 128, rate: float = 0.02, seed: int = 7) -> None:
-        """Fit by Adam on random batches; rare classes weigh as much as common ones."""
+    def train(self, windows: np.ndarray, sizes: np.ndarray, classes: np.ndarray, steps: int = 500, rows: int = 128, rate: float = 0.02, seed: int = 7) -> None:
+        """Fit by Adam on random batches.  ``sizes`` and ``classes`` give each text's number
+        of windows and its class.  Texts are drawn first and then a window of each, so long
+        texts count no more than short ones; rare classes weigh as much as common ones."""
         rng, moments = np.random.default_rng(seed), {}
         balance = len(classes) / np.maximum(1, np.bincount(classes))
+        starts = np.cumsum(sizes) - sizes
         for step in range(1, steps + 1):
-            some = rng.integers(0, len(windows), rows)
-            _, found = self.gradients(windows[some], classes[some], balance[classes[some]])
+            some = rng.integers(0, len(classes), rows)
+            drawn = starts[some] + rng.integers(0, sizes[some])
+            _, found = self.gradients(windows[drawn], classes[some], balance[classes[some]])
             pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
             for group, (weights, slopes) in enumerate(found):
                 for name, slope in slopes.items():

@@ -12,16 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyshard.llm.gru import WINDOW, ByteTagger
-from tidyshard.llm.tables import keep_rows, read_table, whole_text
+from tidyshard.llm.tables import hashed_share, keep_rows, read_table, whole_text
 
 UNDETERMINED = "und"
 HAS_LETTER = r"\p{L}"
-SAMPLE_PER_LANGUAGE = 600  # labelled documents that the network learns from
-SAMPLE_CHARACTERS = 400  # of each, from a place that depends on its identifier
+SAMPLE_PER_LANGUAGE = 300  # labelled documents, about, that the network learns from
 ROWS = 2048  # windows read at a time
 
 
@@ -38,23 +37,28 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW), sizes
 
 
-def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Train on ``labelled`` (doc_id, text, lang), of which a fixed number of rows
-    for each language, chosen by a hash, is looked at."""
-    by_hash = F.xxhash64("doc_id", "text")
-    start = F.pmod(by_hash, F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS)).cast("int") + 1
-    some = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
-            .select(F.col("lang").cast("string"), by_hash.alias("order"), F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
-            .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-            .where(F.col("place") <= SAMPLE_PER_LANGUAGE))
-    rows = sorted((r.lang, r.order, r.text.encode("utf-8", "surrogatepass")) for r in some.collect())
-    languages = sorted({lang for lang, _, _ in rows})
+def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+    """Train on the whole texts of a sample of ``labelled`` (doc_id, text, lang).
+
+    Each language gives about ``per_language`` documents, or all if it has no more,
+    chosen by a hash of their identifiers.  Rows without a language are left out, and
+    so are texts without a letter, null included.  Rows with equal identifier and
+    language count once, by their smallest text.  Without any text to learn from, the
+    model knows no language; other columns are ignored."""
+    named = labelled.where("lang is not null").select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
+    counts = {r.lang: r["count"] for r in named.groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel([], None)
+    share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, per_language / n)])
+    some = (named.where((hashed_share("doc_id") < share[F.col("lang")]) & F.col("text").rlike(HAS_LETTER))
+            .groupBy("lang", "doc_id").agg(F.min("text").alias("text")))
+    rows = sorted((r.lang, r.text.encode("utf-8", "surrogatepass")) for r in some.select("lang", "text").collect())
+    languages = sorted({lang for lang, _ in rows})
     if not languages:
         return LanguageModel([], None)
-    windows, sizes = _windows([text for _, _, text in rows])
-    classes = np.repeat(np.array([languages.index(lang) for lang, _, _ in rows]), sizes)
+    windows, sizes = _windows([text for _, text in rows])
     tagger = ByteTagger(len(languages))
-    tagger.train(windows, classes)
+    tagger.train(windows, sizes, np.array([languages.index(lang) for lang, _ in rows]))
     return LanguageModel(languages, tagger)
 
 
