@@ -3,13 +3,15 @@
 A table is cut into buckets by the top bits of its keys.  Each bucket is one file
 in the shared folder that holds its keys in order, then one array per column.
 Readers map the files into memory and search them, so all workers of a machine
-share one copy, and only what they touch is read.
+share one copy, and only what they touch is read.  Where files cannot be mapped,
+a worker reads them whole and keeps a bounded number of bytes.
 """
 
 from __future__ import annotations
 
 import functools
 import uuid
+from collections import OrderedDict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -99,13 +101,35 @@ def write_arrays(folder: str, arrays: list[np.ndarray]) -> str:
 
 
 @functools.lru_cache(maxsize=4096)
-def _mapped(path: str) -> pa.Buffer:
+def _mapped(path: str) -> pa.Buffer | None:
+    """The file mapped into memory, or None if its store does not allow that."""
     folder, name = path.rsplit("/", 1)
     files, inner = open_folder(folder)
-    if isinstance(files, pafs.LocalFileSystem):
-        return pa.memory_map(f"{inner}/{name}").read_buffer()
-    with files.open_input_file(f"{inner}/{name}") as file:  # a store that cannot be mapped
-        return file.read_buffer()
+    return pa.memory_map(f"{inner}/{name}").read_buffer() if isinstance(files, pafs.LocalFileSystem) else None
+
+
+class ReadFiles:
+    """Files that cannot be mapped, read whole.  Those used last are kept, as long as
+    they take no more than ``most`` bytes together; one file is always held."""
+
+    def __init__(self, most: int):
+        self.most, self.held = most, OrderedDict()
+
+    def read(self, path: str) -> pa.Buffer:
+        if path in self.held:
+            self.held.move_to_end(path)
+            return self.held[path]
+        folder, name = path.rsplit("/", 1)
+        files, inner = open_folder(folder)
+        with files.open_input_file(f"{inner}/{name}") as file:
+            size = file.size()
+            while self.held and sum(b.size for b in self.held.values()) + size > self.most:
+                self.held.popitem(last=False)
+            self.held[path] = file.read_buffer()
+        return self.held[path]
+
+
+_read_files = ReadFiles(1 << 28)
 
 
 @dataclass
@@ -123,9 +147,10 @@ class HashArrays:
         if not self.files[bucket]:
             return [np.zeros(0, kind) for kind in self.types]
         path, rows = self.files[bucket]
+        data = _mapped(path) or _read_files.read(path)
         out, at = [], 0
         for kind in self.types:
-            out.append(np.frombuffer(_mapped(path), kind, rows, at))
+            out.append(np.frombuffer(data, kind, rows, at))
             at += out[-1].nbytes
         return out
 
