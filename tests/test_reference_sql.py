@@ -58,6 +58,7 @@ def test_converged_orders_and_audit(case):
     ("revenue_by_region", R.REVENUE_BY_REGION_SQL),
     ("revenue_by_category", R.REVENUE_BY_CATEGORY_SQL),
     ("monthly_trend", R.MONTHLY_TREND_SQL),
+    ("customer_retention", R.CUSTOMER_RETENTION_SQL),
     ("top_customers", R.TOP_CUSTOMERS_SQL),
     ("store_summary", R.STORE_SUMMARY_SQL),
 ])

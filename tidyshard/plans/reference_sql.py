@@ -286,6 +286,21 @@ SELECT currency, count(*)::BIGINT AS orders, round(sum(revenue), 2)::DOUBLE AS r
 FROM final_orders GROUP BY 1
 """)
 
+CUSTOMER_RETENTION_SQL = _q("""
+, firsts AS (
+  SELECT customer, date_trunc('month', min(order_date))::DATE AS cohort
+  FROM final_orders WHERE customer <> '' GROUP BY 1
+),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort, date_trunc('month', o.order_date)::DATE AS month,
+       date_diff('month', cohort, date_trunc('month', o.order_date)::DATE)::BIGINT AS months_since,
+       any_value(cohort_size)::BIGINT AS cohort_size, count(DISTINCT customer)::BIGINT AS customers,
+       count(DISTINCT customer) / any_value(cohort_size)::DOUBLE AS retained,
+       count(*)::BIGINT AS orders, sum(o.revenue) AS revenue
+FROM final_orders o JOIN firsts USING (customer) JOIN sizes USING (cohort)
+GROUP BY 1, 2, 3
+""")
+
 CUSTOMER_ACTIVITY_SQL = _q("""
 SELECT customer, count(*)::BIGINT AS orders, min(order_date) AS first_order,
        max(order_date) AS last_order, round(sum(revenue), 2)::DOUBLE AS spend,

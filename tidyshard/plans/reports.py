@@ -50,6 +50,25 @@ def monthly_trend(orders: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers come back: for each month of first orders (cohort), the
+    customers, orders and revenue of that month and every later one.
+
+    Orders without a customer are left out, months without orders are absent, and
+    revenue is not rounded.  Orders are added up per customer and month first, so the
+    windows see one row for each month that a customer, or a cohort, has orders in."""
+    months = (orders.where(F.col("customer") != "")
+              .groupBy("customer", F.trunc("order_date", "month").alias("month"))
+              .agg(*_counts(F.sum("revenue").alias("revenue")))
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("customer"))))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return (months.groupBy("cohort", "month")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+            .withColumn("cohort_size", size)
+            .select("cohort", "month", F.months_between("month", "cohort").cast("long").alias("months_since"), "cohort_size",
+                    "customers", (F.col("customers") / F.col("cohort_size")).alias("retained"), "orders", "revenue"))
+
+
 def top_customers(orders: DataFrame, k: int = 5) -> DataFrame:
     """The k customers with the greatest rounded spend (a distributed top-k)."""
     return (orders.groupBy("customer")
@@ -245,6 +264,10 @@ def top_customers_by_region_job(spark: SparkSession, source: str, k: int = 5) ->
     return top_customers_by_region(_orders(spark, source), k)
 
 
+def customer_retention_job(spark: SparkSession, source: str) -> DataFrame:
+    return customer_retention(_orders(spark, source))
+
+
 def customer_activity_job(spark: SparkSession, source: str) -> DataFrame:
     return customer_activity(_orders(spark, source))
 
