@@ -75,3 +75,9 @@ def test_integrity_checks_and_sql(spark, folder):
         "audit_identity": 2, "loaded_matches_stored": 1, "unique_shard_id": 1, "valid_values": 1, "revenue_product": 1}
     joined = store.sql("SELECT source_shard, rows_in, sum(revenue) FROM orders JOIN load_audit USING (source_shard) GROUP BY ALL ORDER BY source_shard")
     assert [tuple(r) for r in joined.collect()] == [("orders_shard_a.csv", 3, 20.0), ("orders_shard_b.csv", 2, 12.5)]
+
+
+def test_quarantine_writes_one_file_for_a_small_shard(spark):
+    rows = spark.range(400).repartition(8).select(F.format_string("s%d.csv", F.col("id") % 5).alias("source_shard"), F.col("id").alias("line_no"))
+    back = diagnostics.write_quarantine(rows, new_work_path(spark, "test-quarantine"))
+    assert back.count() == 400 and len(back.inputFiles()) == 5

@@ -101,6 +101,15 @@ def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(valid, F.col("quantity").cast("double") * F.col("unit_price")).alias("revenue"))
 
 
+def rows_where(typed: DataFrame, condition: Column, *columns: str | Column) -> DataFrame:
+    """``columns`` of the typed rows that meet a condition on parsed values.
+
+    Spark moves a plain filter below the removal of repeated lines, into the
+    scan, and there works out the whole parse anew for every mention of a value.
+    Unpacking an array that is null for other rows uses the values parsed once."""
+    return typed.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def validate_orders(rows: DataFrame) -> DataFrame:
     return typed_orders(rows).select("file_path", "line_no", "is_valid", "reasons")
 

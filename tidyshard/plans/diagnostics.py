@@ -49,16 +49,17 @@ def quarantine(text: ShardText, files: DataFrame) -> DataFrame:
     """Every rejected row with its reasons and every malformed data line,
     with the raw line text."""
     malformed = F.col("malformed")
-    return (cleaning.typed_orders(text.rows(files, with_text=True), keep=("text", "malformed"))
-            .filter(malformed | ~F.col("is_valid"))
-            .select("file_path", "source_shard", "line_no",
-                    F.when(malformed, F.array(F.lit("malformed"))).otherwise(F.col("reasons")).alias("reasons"),
-                    F.col("text").alias("line")))
+    typed = cleaning.typed_orders(text.rows(files, with_text=True), keep=("text", "malformed"))
+    return cleaning.rows_where(
+        typed, malformed | ~F.col("is_valid"), "file_path", "source_shard", "line_no",
+        F.when(malformed, F.array(F.lit("malformed"))).otherwise(F.col("reasons")).alias("reasons"),
+        F.col("text").alias("line"))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> DataFrame:
     """Write the quarantine table, partitioned by shard, and read it back."""
-    rows.write.mode("overwrite").partitionBy("source_shard").parquet(path)
+    # Each shard's rows are brought together first, else every task writes a file for every shard.
+    rows.hint("rebalance", "source_shard").write.mode("overwrite").partitionBy("source_shard").parquet(path)
     spark = rows.sparkSession
     back = spark.read.schema(rows.schema).parquet(path)
     return back.select(*rows.columns)
