@@ -6,8 +6,9 @@ import bisect
 from pyspark.sql import functions as F
 
 from tidyshard.operators.loading import load_files
-from tidyshard.plans import reports
+from tidyshard.plans import diagnostics, reports
 from tidyshard.plans.replay import LoadContext, converged_orders
+from tidyshard.sources.feed import read_feed
 from tidyshard.sources.shards import ShardText
 
 
@@ -70,3 +71,11 @@ def test_results_do_not_depend_on_the_join(spark, sf0001):
         assert orders() == with_broadcast
     finally:
         spark.conf.unset(most)
+
+
+def test_choosing_rows_by_parsed_values_does_not_parse_in_a_filter(spark, sf0001):
+    feed = read_feed(spark, sf0001)
+    rejected = diagnostics.quarantine(ShardText(feed.shard_lines), diagnostics.listed_files(feed.shard_files))
+    for rows in (rejected, diagnostics.derive_revenue_job(spark, sf0001), diagnostics.dedup_first_per_shard_job(spark, sf0001)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "RLIKE" in plan and not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]

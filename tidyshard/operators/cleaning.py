@@ -116,5 +116,4 @@ def validate_orders(rows: DataFrame) -> DataFrame:
 
 def derive_revenue(rows: DataFrame) -> DataFrame:
     """Valid rows only, with revenue = quantity x unit price, unrounded."""
-    return (typed_orders(rows).filter("is_valid")
-            .select("file_path", "line_no", "quantity", "unit_price", "revenue"))
+    return rows_where(typed_orders(rows), F.col("is_valid"), "file_path", "line_no", "quantity", "unit_price", "revenue")
