@@ -175,8 +175,9 @@ def derive_revenue_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dedup_first_per_shard_job(spark: SparkSession, source: str) -> DataFrame:
-    typed = cleaning.typed_orders(_text(spark, source)[1].rows()).filter("is_valid")
-    return dedup_first_per_shard(typed).select(
+    typed = cleaning.typed_orders(_text(spark, source)[1].rows())
+    valid = cleaning.rows_where(typed, F.col("is_valid"), "file_path", "order_id", "line_no", "order_date", *TIE_BREAK)
+    return dedup_first_per_shard(valid).select(
         "file_path", "order_id", "line_no", "order_date", "region", "category",
         "customer", "quantity", "unit_price", "currency")
 
