@@ -9,7 +9,7 @@ from tidyshard.operators.loading import load_files
 from tidyshard.plans import diagnostics, reports
 from tidyshard.plans.replay import LoadContext, converged_orders
 from tidyshard.sources.feed import read_feed
-from tidyshard.sources.shards import ShardText
+from tidyshard.sources.shards import STANDARD_HEADER, ShardText
 
 
 def made_up_orders(spark, n=20000):
@@ -79,3 +79,12 @@ def test_choosing_rows_by_parsed_values_does_not_parse_in_a_filter(spark, sf0001
     for rows in (rejected, diagnostics.derive_revenue_job(spark, sf0001), diagnostics.dedup_first_per_shard_job(spark, sf0001)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert "RLIKE" in plan and not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+def test_census_counts_repeated_lines_once_without_grouping_by_line(spark):
+    lines = spark.range(1, 70001).select(F.lit("d/a.csv").alias("file_path"), F.col("id").alias("line_no"), F.when(F.col("id") == 1, STANDARD_HEADER)
+                                         .when(F.col("id") % 7 == 0, "").when(F.col("id") % 5 == 0, "x,y").otherwise("A,2026-01-02,n,t,C,1,2.0,USD").alias("line"))
+    census = ShardText(lines.unionByName(lines.filter("line_no % 3 = 0"))).census()
+    assert [tuple(r) for r in census.collect()] == [("d/a.csv", 70000, True, 47999, 10000, 12000)]
+    groups = [line for line in census._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert groups and not [line for line in groups if "line_no" in line.split("]")[0]]
