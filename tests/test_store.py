@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.plans import history, operations
 from tidyshard.plans.replay import LoadContext, apply_runs, replay
-from tidyshard.plans.store import Store
+from tidyshard.plans.store import AUDIT_SCHEMA, Store
 from tidyshard.session import new_work_path
 
 from feeds import make_feed
@@ -189,3 +189,10 @@ def test_stale_deliveries_are_newer_files_that_nobody_requested(spark):
            for r in history.stale_deliveries([ctx.feed.shard_files, fixes], ctx.outcomes).collect()}
     assert got == {"d2/orders_shard_a.csv": (2, 2, "d1/orders_shard_a.csv", False),
                    "fix/orders_shard_a.csv": (2, 3, "d3/orders_shard_a.csv", True)}
+
+
+def test_audit_rows_of_many_shards_are_written_by_several_tasks(spark, store):
+    names = spark.range(40).select(F.format_string("s%d.csv", "id").alias("source_shard"))
+    store.replace_audit(names.select("source_shard", *[F.lit(None).alias(f.name) for f in AUDIT_SCHEMA if f.name != "source_shard"]))
+    assert store.audit().count() == 40
+    assert len({path.rsplit("/", 1)[1].split("-")[1] for path in store.audit().inputFiles()}) > 1

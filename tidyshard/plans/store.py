@@ -143,13 +143,21 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    def replace(self, rows: DataFrame, path: str, schema: T.StructType, emptied: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, path: str, schema: T.StructType, emptied: DataFrame | None = None,
+                few_rows: bool = False) -> None:
         """Replace the shards present in ``rows`` by those rows, and leave the
-        shards named in ``emptied`` without any.  Other shards are untouched."""
-        # Rebalancing by shard groups each shard's rows into few files while
-        # adaptive execution splits a shard too large for one task.
-        (_select(rows, schema).hint("rebalance", PARTITION)
-         .write.mode("overwrite")
+        shards named in ``emptied`` without any.  Other shards are untouched.
+        ``few_rows`` tells that no shard has more than a handful of rows."""
+        rows = _select(rows, schema)
+        if few_rows:
+            # The time goes into opening a file for each shard.  By size, all shards
+            # would fall to one task, so they are dealt to every core.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
+        else:
+            # Rebalancing by shard groups each shard's rows into few files while
+            # adaptive execution splits a shard too large for one task.
+            rows = rows.hint("rebalance", PARTITION)
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION)
          .parquet(path))
@@ -176,7 +184,7 @@ class Store:
 
     def replace_audit(self, rows: DataFrame) -> None:
         """Replace the audit row of every shard present in ``rows``."""
-        self.replace(rows, self.audit_path, AUDIT_SCHEMA)
+        self.replace(rows, self.audit_path, AUDIT_SCHEMA, few_rows=True)
 
     def clear_shards(self, names: DataFrame) -> None:
         """Remove the orders and audit rows of the shards in ``names``
