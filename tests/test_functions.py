@@ -71,3 +71,10 @@ def test_percent_kept_is_exact(spark):
 def test_round_money_halves_away_from_zero(spark):
     df = spark.createDataFrame([(0.125,), (2.675,), (1.005,), (10.0,)], "x double")
     assert [r[0] for r in df.select(V.round_money("x")).collect()] == [0.13, 2.68, 1.01, 10.0]
+
+
+def test_dates_of_every_layout_are_whole_and_real(spark):
+    texts = {"0001-1-1": "0001-01-01", "02/29/2024": "2024-02-29", "1-12-2024": "2024-12-01", "12-1-2024": "2024-01-12", "29-2-2023": None,
+             "13/1/2024": None, "2024-1-32": None, "2024-01-02\n": None, "2024-01-02 10": None, "1/2/24": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.d for r in rows.select("t", V.parse_order_date("t").cast("string").alias("d")).collect()} == texts

@@ -11,6 +11,8 @@ from tidyshard.plans.replay import LoadContext, converged_orders
 from tidyshard.sources.feed import read_feed
 from tidyshard.sources.shards import STANDARD_HEADER, ShardText
 
+from feeds import make_feed
+
 
 def made_up_orders(spark, n=20000):
     # One customer holds a third of the rows, as a skewed feed can.
@@ -88,3 +90,9 @@ def test_census_counts_repeated_lines_once_without_grouping_by_line(spark):
     assert [tuple(r) for r in census.collect()] == [("d/a.csv", 70000, True, 47999, 10000, 12000)]
     groups = [line for line in census._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
     assert groups and not [line for line in groups if "line_no" in line.split("]")[0]]
+
+
+def test_a_load_reads_dates_without_patterns_and_builds_no_reasons(spark):
+    text = ShardText(make_feed(spark, {"d1/orders_shard_a.csv": "order_id,order_date,region,category,customer,quantity,unit_price,currency\nA1,2026-01-02,n,t,C1,1,2.00,USD\n"}).shard_lines)
+    plan = load_files(text).groups._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan and "missing_id" not in plan

@@ -69,8 +69,17 @@ def parse_order_date(text: str | Column, trimmed: bool = False) -> Column:
     ``trimmed=True`` for text already trimmed of spaces.
     """
     t = _col(text) if trimmed else F.trim(_col(text))
-    return F.coalesce(*[F.when(t.rlike(shape), F.try_to_date(t, pattern))
-                        for _, shape, pattern in DATE_LAYOUTS])
+    # No text fits two layouts.  Put in year-month-day order, it is read by a cast,
+    # which takes a fraction of the time of a date pattern.
+    iso = None
+    for _, shape, pattern in DATE_LAYOUTS:
+        mark = "/" if "/" in pattern else "-"
+        parts = dict(zip(pattern.split(mark), (F.substring_index(t, mark, 1), F.substring_index(F.substring_index(t, mark, 2), mark, -1),
+                                               F.substring_index(t, mark, -1))))
+        ordered = t if pattern == "yyyy-M-d" else F.concat_ws("-", parts["yyyy"], parts["M"], parts["d"])
+        fits = t.rlike(shape.replace("$", r"\z"))
+        iso = F.when(fits, ordered) if iso is None else iso.when(fits, ordered)
+    return iso.try_cast("date")
 
 
 def parse_quantity(text: str | Column) -> Column:

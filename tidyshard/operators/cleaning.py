@@ -95,7 +95,9 @@ def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "region", "category", "customer", "quantity", "unit_price", "currency", *keep)
     reasons = rule_failures(F.col("order_id"), F.col("order_date"),
                             F.col("quantity"), F.col("unit_price"))
-    valid = F.size(reasons) == 0
+    # Stated by itself, so loads that need no reasons build no array for each row.
+    valid = F.coalesce((F.col("order_id") != "") & F.col("order_date").isNotNull()
+                       & ~(F.col("quantity") <= 0) & ~(F.col("unit_price") <= 0), F.lit(False))
     return typed.select(
         "*", reasons.alias("reasons"), valid.alias("is_valid"),
         F.when(valid, F.col("quantity").cast("double") * F.col("unit_price")).alias("revenue"))

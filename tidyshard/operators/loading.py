@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidyshard.operators.cleaning import CLEAN_COLUMNS, typed_orders
 from tidyshard.operators.dedup import TIE_BREAK, order_key
-from tidyshard.sources.shards import ShardText
+from tidyshard.sources.shards import ShardText, base_name
 
 AUDIT_COUNTS = ("rows_in", "rows_loaded", "rows_rejected", "rows_dupe")
 
@@ -46,7 +46,7 @@ class FileLoad:
         return (self.groups.filter(k.isNotNull())
                 .select("order_id",
                         *[k[c].alias(c) for c in CLEAN_COLUMNS if c != "order_id"],
-                        "file_path", k["source_shard"].alias("source_shard"), *self.keep))
+                        "file_path", base_name("file_path").alias("source_shard"), *self.keep))
 
     @property
     def audit(self) -> DataFrame:
@@ -78,7 +78,7 @@ def load_files(text: ShardText, files: DataFrame | None = None,
     rows = text.rows(files.select("file_path", *keep) if files is not None else None, keep=keep)
     typed = typed_orders(rows, keep=keep)
     valid = F.col("is_valid")
-    kept = order_key(["order_date", *TIE_BREAK], payload=["line_no", "revenue", "source_shard"])
+    kept = order_key(["order_date", *TIE_BREAK], payload=["line_no", "revenue"])
     groups = (typed
               .groupBy("file_path", *keep, F.when(valid, F.col("order_id")).alias("order_id"))
               .agg(F.count(F.lit(1)).alias("copies"),
