@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyshard.plans import history, operations
-from tidyshard.plans.replay import LoadContext, apply_runs, replay
+from tidyshard.plans.replay import LoadContext, apply_runs, converged, replay
 from tidyshard.plans.store import AUDIT_SCHEMA, Store
 from tidyshard.session import new_work_path
 
@@ -196,3 +196,31 @@ def test_audit_rows_of_many_shards_are_written_by_several_tasks(spark, store):
     store.replace_audit(names.select("source_shard", *[F.lit(None).alias(f.name) for f in AUDIT_SCHEMA if f.name != "source_shard"]))
     assert store.audit().count() == 40
     assert len({path.rsplit("/", 1)[1].split("-")[1] for path in store.audit().inputFiles()}) > 1
+
+
+def test_audit_files_do_not_grow_with_the_shards(spark, store):
+    def rows(first, last, label):
+        names = spark.range(first, last).select(F.format_string("s%d.csv", "id").alias("source_shard"), F.lit(label).alias("loaded_by"))
+        return names.select(*[f.name if f.name in names.columns else F.lit(None).alias(f.name) for f in AUDIT_SCHEMA])
+
+    store.replace_audit(rows(0, 300, "w1"))
+    store.replace_audit(rows(290, 310, "w2"))
+    assert len(store.audit().inputFiles()) <= 32
+    store.clear_shards(rows(0, 285, "any").select("source_shard"))
+    assert {r.source_shard: r.loaded_by for r in store.audit().collect()} == {f"s{i}.csv": "w1" if i < 290 else "w2" for i in range(285, 310)}
+
+
+def test_a_load_shuffles_its_rows_once_and_cuts_large_files(spark, store, monkeypatch):
+    monkeypatch.setattr("tidyshard.sources.shards.LINES_A_PART", 10)
+    # Made-up rows: every id twice, some without an id, and each fifth line recorded twice.
+    rows = [f"{'' if i % 10 == 7 else f' A{i % 50} '},2026-01-{1 + i // 50:02d},n,t,C,1,2.00,USD" for i in range(100)]
+    path = "d1/orders_shard_a.csv"
+    feed = make_feed(spark, {path: shard(*rows)}, [(1, 1, path, "w1")], repeat_lines=tuple((path, n) for n in range(2, 102, 5)))
+    ctx = LoadContext.from_feed(feed)
+    groups = converged(ctx).groups
+    assert groups.select("part").distinct().count() > 1
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    replay(store, ctx)
+    assert audit_of(store) == [("orders_shard_a.csv", "w1", 100, 45, 10, 45)]
+    assert {(r.order_id, str(r.order_date)) for r in store.orders().collect()} == {(f"A{i}", "2026-01-01") for i in range(50) if i % 10 != 7}

@@ -2,9 +2,9 @@
 
 For every file the rows read are split into loaded, rejected and duplicate
 rows.  The valid rows are reduced to one per (file, order id) by the same
-aggregation that counts them; all invalid rows of a file fall into one group
-per file, which the map-side partial aggregation collapses before the
-shuffle.  Clean rows and audit counts are both read off that one aggregate.
+aggregation that counts them; the invalid rows of each part of a file fall into
+one group.  The rows arrive with equal order ids of a file in one task, so the
+aggregation moves nothing.  Clean rows and audit counts are both read off it.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ AUDIT_COUNTS = ("rows_in", "rows_loaded", "rows_rejected", "rows_dupe")
 class FileLoad:
     """Clean rows and audit counts for a set of files.
 
-    ``groups`` has one row per (file, valid order id) plus one row per file
-    for its invalid rows; ``orders`` and ``audit`` are derived from it, so
-    persisting ``groups`` lets both be written without reading the text
-    twice.
+    ``groups`` has one row per (file, valid order id) plus one row per part
+    of a file for its invalid rows; ``orders`` and ``audit`` are derived from
+    it, so persisting ``groups`` lets both be written without reading the text
+    twice.  A file lies in as many tasks as it has parts.
     """
 
     groups: DataFrame
@@ -75,12 +75,12 @@ def load_files(text: ShardText, files: DataFrame | None = None,
     loadable = text.layouts.filter("header_ok").select("file_path", "source_shard")
     if files is not None:
         loadable = loadable.join(files.select("file_path", *keep), "file_path")
-    rows = text.rows(files.select("file_path", *keep) if files is not None else None, keep=keep)
-    typed = typed_orders(rows, keep=keep)
+    rows = text.rows(files.select("file_path", *keep) if files is not None else None, keep=keep, by_order=True)
+    typed = typed_orders(rows, keep=(*keep, "part"))
     valid = F.col("is_valid")
     kept = order_key(["order_date", *TIE_BREAK], payload=["line_no", "revenue"])
     groups = (typed
-              .groupBy("file_path", *keep, F.when(valid, F.col("order_id")).alias("order_id"))
+              .groupBy("file_path", "part", *keep, F.when(valid, F.col("order_id")).alias("order_id"))
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min(F.when(valid, kept)).alias("kept")))
     return FileLoad(groups, loadable, tuple(keep))

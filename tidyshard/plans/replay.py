@@ -101,7 +101,7 @@ def write_load(store: Store, load: FileLoad, at: dt.datetime | None = None,
     try:
         audit = keep_small(load.audit.withColumn("load_ts", ts), "audit")
         emptied = audit.filter(F.col("rows_loaded") == 0)
-        store.replace_orders(stamp_orders(load.orders, ts), emptied)
+        store.replace_orders(stamp_orders(load.orders, ts), emptied, together=True)
         if between_writes is not None:
             between_writes()
         store.replace_audit(audit)

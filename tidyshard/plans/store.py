@@ -1,7 +1,9 @@
 """The converged store: an ``orders`` fact table and a ``load_audit`` table.
 
-Both are Parquet datasets partitioned by ``source_shard``, so replacing a
-shard rewrites only its own folder and readers prune by shard.  A third
+``orders`` is a Parquet dataset partitioned by ``source_shard``, so replacing a
+shard rewrites only its own folder and readers prune by shard.  ``load_audit``
+has a single row for each shard; a file of its own would cost far more than the
+row, so the rows lie in a fixed number of groups that are rewritten whole.  A third
 small table, ``runs``, records which load runs are complete, so an
 interrupted replay can resume.
 
@@ -24,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyshard.session import keep_small
+
 ORDERS_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("order_date", T.DateType()),
@@ -66,6 +70,9 @@ OUTCOMES_SCHEMA = T.StructType([
 
 EMPTIED_TOGETHER = 8  # shards whose partitions are emptied at the same time
 
+AUDIT_GROUP = "shard_group"  # partition column of the audit table
+AUDIT_GROUPS = 32
+
 
 def load_time(at: dt.datetime | None = None) -> Column:
     """One timestamp literal (without zone) for every row of one load."""
@@ -77,6 +84,10 @@ def _select(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return _select(spark.range(0).select(*[F.lit(None).alias(f.name) for f in schema.fields]), schema)
+
+
 class Store:
     """Orders, audit and run log under one root folder."""
 
@@ -108,7 +119,7 @@ class Store:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return _no_rows(self.spark, schema)
         return _select(df, schema)
 
     def orders(self) -> DataFrame:
@@ -143,55 +154,71 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    def replace(self, rows: DataFrame, path: str, schema: T.StructType, emptied: DataFrame | None = None,
-                few_rows: bool = False) -> None:
-        """Replace the shards present in ``rows`` by those rows, and leave the
-        shards named in ``emptied`` without any.  Other shards are untouched.
-        ``few_rows`` tells that no shard has more than a handful of rows."""
-        rows = _select(rows, schema)
-        if few_rows:
-            # The time goes into opening a file for each shard.  By size, all shards
-            # would fall to one task, so they are dealt to every core.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
-        else:
+    def replace_orders(self, rows: DataFrame, emptied: DataFrame | None = None, together: bool = False) -> None:
+        """Replace the orders of the shards present in ``rows`` by those rows, and
+        leave the shards named in ``emptied`` without any.  Other shards are untouched.
+        ``together`` tells that the rows of a shard already lie in as few tasks as
+        its size calls for."""
+        rows = _select(rows, ORDERS_SCHEMA)
+        if not together:
             # Rebalancing by shard groups each shard's rows into few files while
             # adaptive execution splits a shard too large for one task.
             rows = rows.hint("rebalance", PARTITION)
+        self._write_partitions(rows, self.orders_path, PARTITION)
+        if emptied is not None:
+            self.empty(emptied.select(PARTITION), self.orders_path, ORDERS_SCHEMA)
+
+    def _write_partitions(self, rows: DataFrame, path: str, partition: str) -> None:
+        """Replace the partitions that ``rows`` has rows for."""
         (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION)
+         .partitionBy(partition)
          .parquet(path))
-        if emptied is not None:
-            self.empty(emptied, path, schema)
 
     def empty(self, names: DataFrame, path: str, schema: T.StructType) -> None:
-        """Leave the shards in ``names`` (source_shard) without rows in one table.
+        """Leave the partitions named in the one column of ``names`` without rows.
         Names that are not stored are ignored."""
+        column = names.columns[0]
         partition = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-        nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != PARTITION]))
+        nothing = _no_rows(self.spark, T.StructType([f for f in schema.fields if f.name != column]))
 
         def overwrite(name: str) -> None:
-            folder = f"{path}/{partition(PARTITION, name)}"
+            folder = f"{path}/{partition(column, name)}"
             if self._exists(folder):
                 nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
         with ThreadPoolExecutor(EMPTIED_TOGETHER) as pool:
-            for done in [pool.submit(overwrite, r[0]) for r in names.select(F.col(PARTITION).cast("string")).distinct().collect()]:
+            for done in [pool.submit(overwrite, r[0]) for r in names.select(F.col(column).cast("string")).distinct().collect()]:
                 done.result()
 
-    def replace_orders(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        self.replace(rows, self.orders_path, ORDERS_SCHEMA, emptied)
-
     def replace_audit(self, rows: DataFrame) -> None:
-        """Replace the audit row of every shard present in ``rows``."""
-        self.replace(rows, self.audit_path, AUDIT_SCHEMA, few_rows=True)
+        """Replace the audit row of every shard present in ``rows``.  The groups of
+        these shards are rewritten, so one load at a time may write to a store."""
+        self._rewrite_audit(rows, rows)
+
+    def _rewrite_audit(self, names: DataFrame, rows: DataFrame | None = None) -> None:
+        """Take the audit rows of the shards in ``names`` out and put ``rows`` in."""
+        group = F.pmod(F.xxhash64(PARTITION), F.lit(AUDIT_GROUPS)).cast("int").alias(AUDIT_GROUP)
+        names = names.select(F.col(PARTITION).cast("string")).distinct()
+        touched = names.select(group).distinct()
+        stored = self.audit().select("*", group).join(touched, AUDIT_GROUP, "left_semi").join(names, PARTITION, "left_anti")
+        if rows is not None:
+            stored = stored.unionByName(_select(rows, AUDIT_SCHEMA).select("*", group))
+        # Small as the groups are, opening their files takes time, so every core gets some.
+        rewritten = stored.repartition(self.spark.sparkContext.defaultParallelism, AUDIT_GROUP)
+        if rows is None:  # else every group has rows
+            emptied = keep_small(touched.join(stored, AUDIT_GROUP, "left_anti"), "emptied")
+        self._write_partitions(rewritten, self.audit_path, AUDIT_GROUP)
+        if rows is None:
+            self.empty(emptied, self.audit_path, AUDIT_SCHEMA)
 
     def clear_shards(self, names: DataFrame) -> None:
         """Remove the orders and audit rows of the shards in ``names``
         (source_shard).  Names that are not stored are ignored; clearing twice
         equals clearing once."""
-        self.empty(names, self.orders_path, ORDERS_SCHEMA)
-        self.empty(names, self.audit_path, AUDIT_SCHEMA)
+        self.empty(names.select(PARTITION), self.orders_path, ORDERS_SCHEMA)
+        if self._exists(self.audit_path):
+            self._rewrite_audit(names)
 
     def record_outcomes(self, outcomes: DataFrame) -> None:
         """Append what became of files to the log."""
@@ -204,9 +231,9 @@ class Store:
 
     def discard(self) -> None:
         """Empty both tables and the logs, as a fresh full run does."""
-        for path, schema, keys in ((self.orders_path, ORDERS_SCHEMA, [PARTITION]), (self.audit_path, AUDIT_SCHEMA, [PARTITION]),
+        for path, schema, keys in ((self.orders_path, ORDERS_SCHEMA, [PARTITION]), (self.audit_path, AUDIT_SCHEMA, []),
                                    (self.runs_path, RUNS_SCHEMA, []), (self.outcomes_path, OUTCOMES_SCHEMA, [])):
             if self._exists(path):
                 # Static, whatever the session says: a dynamic overwrite by no rows keeps the old ones.
-                (self.spark.createDataFrame([], schema).write.mode("overwrite")
+                (_no_rows(self.spark, schema).write.mode("overwrite")
                  .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
