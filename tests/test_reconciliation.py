@@ -86,3 +86,12 @@ def test_dropped_revenue_is_the_sum_of_the_other_copies(spark):
     text = STANDARD_HEADER + "\n" + order("A1", "2026-01-05", price="123456789012.50") + order("A1", "2026-01-06", price="0.10") + order("A2", "2026-01-06")
     ctx = LoadContext.from_feed(make_feed(spark, {"d1/a.csv": text}))
     assert [tuple(r) for r in diagnostics.duplicate_copies(typed_orders(ctx.text.rows())).collect()] == [("d1/a.csv", "A1", 2, 2, 123456789012.5, 0.1)]
+
+
+def test_unstored_orders_do_not_gather_repeated_lines_first(spark):
+    text, path = STANDARD_HEADER + "\n" + order("A1", "2026-01-05") + order("A2", ""), "d1/a.csv"
+    ctx = LoadContext.from_feed(make_feed(spark, {path: text}, [(1, 1, path, "w1")], repeat_lines=((path, 2), (path, 3))))
+    unstored = reconciliation.unstored_orders(ctx)
+    assert [(r.order_id, r.files, r.reason) for r in unstored.collect()] == [("A2", 1, "rejected")]
+    moved = [line for line in unstored._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not [line for line in moved if "line_no" in line]

@@ -27,7 +27,8 @@ def unstored_orders(ctx: LoadContext) -> DataFrame:
     files = (ctx.feed.shard_files.join(loaded, "file_path", "left").join(current, "file_path", "left")
              .fillna(False, ["loaded", "current"]))
     keep = ("arrived_at", "loaded", "current")
-    rows = typed_orders(ctx.text.rows(files, keep=keep), keep=keep)
+    # Nothing below counts lines, so repeated ones need not be found first.
+    rows = typed_orders(ctx.text.rows(files, keep=keep, with_repeats=True), keep=keep)
     valid = F.col("is_valid")
     # A row per id and file first: an id repeated within a file meets itself there.
     per_file = (rows.groupBy("order_id", "file_path", *keep).agg(F.bool_or(valid).alias("is_valid"))
