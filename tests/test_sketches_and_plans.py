@@ -96,3 +96,13 @@ def test_a_load_reads_dates_without_patterns_and_builds_no_reasons(spark):
     text = ShardText(make_feed(spark, {"d1/orders_shard_a.csv": "order_id,order_date,region,category,customer,quantity,unit_price,currency\nA1,2026-01-02,n,t,C1,1,2.00,USD\n"}).shard_lines)
     plan = load_files(text).groups._jdf.queryExecution().optimizedPlan().toString()
     assert "gettimestamp" not in plan and "missing_id" not in plan
+
+
+def test_a_load_counts_repeated_lines_once_without_removing_them_first(spark):
+    path = "d1/orders_shard_a.csv"
+    # Made-up rows: an id three times, one of its lines recorded twice, and a rejected line recorded twice.
+    rows = ["A1,2026-01-03,n,t,C,1,2.00,USD", "A1,2026-01-02,n,t,C,1,2.00,USD", "A1,2026-01-04,n,t,C,1,2.00,USD", "A2,,n,t,C,1,2.00,USD", "A3,,n,t,C,1,2.00,USD"]
+    load = load_files(ShardText(make_feed(spark, {path: "\n".join([STANDARD_HEADER, *rows])}, repeat_lines=((path, 3), (path, 5))).shard_lines))
+    assert load.audit.select("rows_in", "rows_loaded", "rows_rejected", "rows_dupe").collect() == [(5, 1, 2, 2)]
+    assert [(r.order_id, str(r.order_date)) for r in load.orders.collect()] == [("A1", "2026-01-02")]
+    assert "HashAggregate" not in load.groups._jdf.queryExecution().executedPlan().toString()

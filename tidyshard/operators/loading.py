@@ -79,8 +79,12 @@ def load_files(text: ShardText, files: DataFrame | None = None,
     typed = typed_orders(rows, keep=(*keep, "part"))
     valid = F.col("is_valid")
     kept = order_key(["order_date", *TIE_BREAK], payload=["line_no", "revenue"])
+    valid_id = F.when(valid, F.col("order_id"))
+    # Numbers sort far faster than paths that begin alike, so a hash leads the key.
+    # Repeated line records share a line number; counting these leaves nothing to remove first.
     groups = (typed
-              .groupBy("file_path", "part", *keep, F.when(valid, F.col("order_id")).alias("order_id"))
-              .agg(F.count(F.lit(1)).alias("copies"),
-                   F.min(F.when(valid, kept)).alias("kept")))
+              .groupBy(F.xxhash64("file_path", valid_id).alias("place"), "file_path", "part", *keep, valid_id.alias("order_id"))
+              .agg(F.count_distinct("line_no").alias("copies"),
+                   F.min(F.when(valid, kept)).alias("kept"))
+              .drop("place"))
     return FileLoad(groups, loadable, tuple(keep))
